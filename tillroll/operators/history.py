@@ -1,0 +1,24 @@
+"""Change logs: one row per state start, valid until the entity's next row."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_next(df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "next_") -> DataFrame:
+    """Add the next row's ``cols`` within each ``key``, in ``order``.
+
+    Callers deduplicate first where repeats carry no information, which bounds
+    each entity's partition by the number of distinct (date, state) values.
+    """
+    w = Window.partitionBy(key).orderBy(*order)
+    out = df
+    for c in cols:
+        out = out.withColumn(prefix + c, F.lead(c).over(w))
+    return out
+
+
+def transitions(df: DataFrame, key: str, order: list[Column], state: str) -> DataFrame:
+    """Rows of ``df`` with the entity's next state as ``next_<state>`` (NULL for the last row)."""
+    return with_next(df, key, order, [state])

@@ -1,0 +1,69 @@
+"""Joins that stay safe when a lookup grows or one key holds much of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are broadcast; larger ones take a shuffle join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so Spark falls back to a shuffle join (and AQE may still convert
+    it at run time from measured sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def scalar(df: DataFrame) -> "F.Column":
+    """A one-row, one-column DataFrame as a scalar subquery column, evaluated once."""
+    return df.scalar()
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    hot_share: float = 0.01,
+    min_hot_rows: int = 10_000,
+    max_salts: int = 64,
+    max_hot_keys: int = 1_000,
+) -> DataFrame:
+    """Equi-join that spreads each hot key of ``big`` over several tasks.
+
+    A key is hot when it holds more than ``hot_share`` of ``big``'s rows and
+    more than ``min_hot_rows`` rows. At most ``max_hot_keys`` of the hottest
+    keys are kept, so the hot-key table that is broadcast has a proven bound.
+    Rows of a hot key on the big side get a salt from a hash of the whole row
+    (deterministic, so a recomputed task after executor loss gives the same
+    split); the matching rows of ``small`` are copied once per salt. Colder keys
+    keep salt 0 and join as usual, with AQE's skew handling behind them.
+    ``how`` may be ``inner`` or ``left`` (big side preserved).
+    """
+    total = big.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(min_hot_rows).cast("double"), total * F.lit(hot_share))
+    hot = (
+        big.groupBy(*on)
+        .agg(F.count(F.lit(1)).alias("_key_rows"))
+        .filter(F.col("_key_rows") > threshold)
+        .orderBy(F.desc("_key_rows"))
+        .limit(max_hot_keys)
+        .select(*on, F.least(F.lit(max_salts), F.ceil(F.col("_key_rows") / threshold)).cast("int").alias("_salts"))
+    )
+    hot = F.broadcast(hot)
+    big_cols = big.columns
+    big_s = big.join(hot, on, "left").withColumn(
+        "_salt",
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col("_salts"))).cast("int"),
+    ).drop("_salts")
+    small_s = small.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return big_s.join(small_s, on + ["_salt"], how).drop("_salt")
