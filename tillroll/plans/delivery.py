@@ -27,7 +27,12 @@ SPEED_SCALE = 10**12
 
 
 def clean_customer_orders(orders: DataFrame) -> DataFrame:
-    """Order lines with exclusion and extra lists parsed into ``array<int>``; every line kept."""
+    """Order lines with exclusion and extra lists parsed into ``array<int>``; every line kept.
+
+    Already-cleaned lines (lists typed as arrays) are returned unchanged.
+    """
+    if orders.schema["exclusions"].dataType.simpleString() == "array<int>":
+        return orders.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
     return orders.select(
         "order_id", "customer_id", "pizza_id",
         parse_id_list(F.col("exclusions")).alias("exclusions"),
@@ -37,7 +42,12 @@ def clean_customer_orders(orders: DataFrame) -> DataFrame:
 
 
 def clean_runner_orders(runner_orders: DataFrame) -> DataFrame:
-    """Runner rows with typed pickup time, distance (km), duration (minutes) and cancellation; every row kept."""
+    """Runner rows with typed pickup time, distance (km), duration (minutes) and cancellation; every row kept.
+
+    Already-cleaned rows (pickup time typed as a timestamp) are returned unchanged.
+    """
+    if runner_orders.schema["pickup_time"].dataType.simpleString() != "string":
+        return runner_orders.select("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
     return runner_orders.select(
         "order_id", "runner_id",
         parse_timestamp_ntz(F.col("pickup_time")).alias("pickup_time"),

@@ -27,8 +27,13 @@ SUSHI = "sushi"
 
 
 def daily_purchases(sales: DataFrame) -> DataFrame:
-    """One row per customer, order date and product id with ``n`` purchases (NULLs form groups)."""
-    return sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    """One row per customer, order date and product id with ``n`` purchases (NULLs form groups).
+
+    Applied to its own output it sums the counts, so a stored daily table can
+    stand in for the raw sales log in every query of this module.
+    """
+    n = F.sum("n") if "n" in sales.columns else F.count(F.lit(1))
+    return sales.groupBy("customer_id", "order_date", "product_id").agg(n.cast("bigint").alias("n"))
 
 
 def _on_menu(daily: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def total_spend(sales: DataFrame) -> DataFrame:
 
 def visit_days(sales: DataFrame) -> DataFrame:
     """Distinct days each diner bought anything (0 when every date is NULL)."""
-    return sales.groupBy("customer_id").agg(F.count_distinct("order_date").cast("bigint").alias("days_count"))
+    return daily_purchases(sales).groupBy("customer_id").agg(F.count_distinct("order_date").cast("bigint").alias("days_count"))
 
 
 def first_item(sales: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def first_item(sales: DataFrame) -> DataFrame:
 
 def item_popularity(sales: DataFrame) -> DataFrame:
     """Purchases of every product id (NULL forms a group), most bought first."""
-    counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("prod_count"))
+    counts = daily_purchases(sales).groupBy("product_id").agg(F.sum("n").cast("bigint").alias("prod_count"))
     return counts.select("prod_count", "product_id").orderBy(F.desc("prod_count"), F.asc_nulls_last("product_id"))
 
 

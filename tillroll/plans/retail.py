@@ -26,6 +26,10 @@ UNKNOWN = "unknown"
 AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
 DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 RETAIL = "Retail"
+CLEAN_COLUMNS = [
+    "week_date", "week_num", "month_num", "calendar_year", "region", "platform", "segment",
+    "age_band", "demographic", "customer_type", "transactions", "sales", "avg_transaction",
+]
 CHANGE_DATE = dt.date(2020, 6, 15)
 CHANGE_WEEKS = 4
 
@@ -257,3 +261,14 @@ SELECT CAST(year(week_date) AS INTEGER) AS year_date, platform,
        {round_ratio_sql('SUM(sales)', 'SUM(transactions)', 2, 'DECIMAL(20,2)')} AS without_avg_transc_col,
        {round_ratio_sql('SUM(avg_transaction)', 'COUNT(avg_transaction)', 2, 'DECIMAL(20,2)')} AS with_avg_transc_col
 FROM cws GROUP BY 1, 2"""
+_DIMS = ["region", "platform", "age_band", "demographic", "customer_type"]
+_DIM_CASE = " ".join(f"WHEN {31 - (1 << (4 - i))} THEN '{c}'" for i, c in enumerate(_DIMS))
+_VAL_CASE = " ".join(f"WHEN {31 - (1 << (4 - i))} THEN {c}" for i, c in enumerate(_DIMS))
+BEFORE_AFTER_IMPACT_SQL = f"""WITH {CLEAN_SALES_CTE},
+w AS (SELECT *, week_date < DATE '2020-06-15' AS before FROM cws WHERE week_date >= DATE '2020-05-18' AND week_date < DATE '2020-07-13'),
+g AS (SELECT grouping({', '.join(_DIMS)}) AS gid, {', '.join(_DIMS)},
+             coalesce(SUM(CASE WHEN before THEN sales END), 0) AS b, coalesce(SUM(CASE WHEN NOT before THEN sales END), 0) AS a
+      FROM w GROUP BY GROUPING SETS ((), {', '.join(f'({c})' for c in _DIMS)}))
+SELECT CASE gid WHEN 31 THEN 'all' {_DIM_CASE} END AS dimension, CASE gid WHEN 31 THEN 'all' {_VAL_CASE} END AS value,
+       CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS after_sales, CAST(a - b AS BIGINT) AS variance,
+       {round_ratio_sql('(a - b) * 100', 'b', 2, 'DECIMAL(12,2)')} AS pct_change FROM g"""

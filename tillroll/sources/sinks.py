@@ -9,16 +9,25 @@ one cut short by a stop, and rerunning a job replaces any partial answer.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for durable job output, read from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for durable job output, read from the session.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``. Only a
+    single-machine ``local`` session with no folder set gets a fresh folder of
+    its own, since there every task runs on the one machine.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their output")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
