@@ -45,3 +45,70 @@ def test_approximate_percentiles_meet_rank_bound(spark, table_dir):
             assert ranks, (r.region_id, p, v)
             target = p * n
             assert min(abs(i - target) for i in range(ranks[0], ranks[-1] + 2)) <= 0.01 * n + 1, (r.region_id, p, v)
+
+
+def _allocation_by_hand(rows, average_days=30):
+    """Day-by-day statement of the three provisioning options for a small ledger."""
+    import datetime as dt
+    from collections import defaultdict
+    from decimal import Decimal
+
+    rows = [r for r in rows if r[1] is not None and r[3] is not None]
+    first = min(r[1] for r in rows)
+    last = max(r[1] for r in rows)
+    net = defaultdict(int)
+    for c, d, t, a in rows:
+        net[(c, d)] += a if t == "deposit" else -a
+    customers = sorted({r[0] for r in rows})
+    starts = {c: min(d for (k, d) in net if k == c) for c in customers}
+    day, bal, series = first, defaultdict(int), defaultdict(dict)
+    while day <= last:
+        for c in customers:
+            bal[c] += net.get((c, day), 0)
+            if day >= starts[c]:
+                series[c][day] = bal[c]
+        day += dt.timedelta(days=1)
+
+    def month_start(d):
+        return d.replace(day=1)
+
+    def add_month(d, k=1):
+        y, m = divmod(d.month - 1 + k, 12)
+        return dt.date(d.year + y, m + 1, 1)
+
+    months, m = [], month_start(first)
+    while m <= month_start(last):
+        months.append(m)
+        m = add_month(m)
+    out = {}
+    for m in months:
+        active = [c for c in customers if any(month_start(d) == m for d in series[c])]
+        if active:
+            peak = sum(max(0, max(v for d, v in series[c].items() if month_start(d) == m)) for c in active)
+            out[(m, "real_time_peak")] = (Decimal(peak).quantize(Decimal("0.01")), len(active))
+        prev = add_month(m, -1)
+        had = [c for c in customers if any(month_start(d) == prev for d in series[c])]
+        if had:
+            eom = sum(max(0, series[c][max(d for d in series[c] if month_start(d) == prev)]) for c in had)
+            out[(m, "end_of_previous_month")] = (Decimal(eom).quantize(Decimal("0.01")), len(had))
+        lo = m - dt.timedelta(days=average_days)
+        win = [c for c in customers if any(lo <= d < m for d in series[c]) or any(add_month(month_start(d), 2) == m or add_month(month_start(d), 1) == m for d in series[c])]
+        if win:
+            total = sum(max(0, sum(v for d, v in series[c].items() if lo <= d < m)) for c in win)
+            out[(m, "average_previous_30_days")] = ((Decimal(total) / average_days).quantize(Decimal("0.01")), len(win))
+    return out
+
+
+def test_allocation_options_by_hand(spark):
+    import datetime as dt
+
+    d = dt.date
+    # made-up ledger: an idle month, a negative balance, a NULL amount and repeated entries
+    rows = [
+        (1, d(2020, 1, 3), "deposit", 100), (1, d(2020, 1, 20), "purchase", 30), (1, d(2020, 3, 5), "deposit", 10),
+        (2, d(2020, 1, 31), "deposit", 50), (2, d(2020, 2, 10), "withdrawal", 80), (2, d(2020, 2, 10), "withdrawal", 80),
+        (3, d(2020, 2, 28), "deposit", 7), (3, d(2020, 3, 1), "deposit", None), (2, d(2020, 3, 31), "deposit", 200),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    got = {(r.month_start, r.allocation_option): (r.data_required, r.customers) for r in B.data_allocation_options(df).collect()}
+    assert got == _allocation_by_hand(rows)

@@ -367,3 +367,61 @@ SELECT i.customer_id, cur.node_id AS current_node_id, cur.region_id AS current_r
        CAST(coalesce(le.bal, 0) AS BIGINT) AS final_balance
 FROM ids i LEFT JOIN cur ON i.customer_id = cur.customer_id LEFT JOIN al ON i.customer_id = al.customer_id
 LEFT JOIN le ON i.customer_id = le.customer_id"""
+
+
+AVERAGE_DAYS = 30
+ALLOCATION_OPTIONS = ("end_of_previous_month", "average_previous_30_days", "real_time_peak")
+
+
+def data_allocation_options(transactions: DataFrame, average_days: int = AVERAGE_DAYS) -> DataFrame:
+    """Data (one unit per currency unit of positive balance) to provision per month under three options.
+
+    * ``end_of_previous_month``: each customer's balance at the end of the month before.
+    * ``average_previous_30_days``: each customer's mean end-of-day balance over the
+      ``average_days`` days before the month starts (days before the first entry count as 0).
+    * ``real_time_peak``: each customer's highest balance at any point of the month.
+
+    A customer never needs less than zero. Entries are netted per customer
+    and day first (a partial aggregate, skew-proof); the running balance
+    then holds from each change day until the next one, and these segments
+    are split at month boundaries, so windows see at most one row per
+    customer and active day, and every later step is an aggregation.
+    """
+    dated = transactions.filter(F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull())
+    horizon = dated.select(F.date_add(F.max("txn_date"), 1)).scalar()
+    last_month = dated.select(F.trunc(F.max("txn_date"), "month")).scalar()
+    daily = dated.groupBy("customer_id", "txn_date").agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).alias("net"))
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    seg = daily.select(
+        "customer_id", F.col("txn_date").alias("start"),
+        F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bal"),
+        F.coalesce(F.lead("txn_date").over(w), horizon).alias("stop"),
+    )
+    pieces = seg.withColumn(
+        "month", F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH")))
+    ).withColumn("lo", F.greatest("start", "month")).withColumn("hi", F.least("stop", F.add_months("month", 1)))
+
+    peak = pieces.groupBy("customer_id", "month").agg(F.max("bal").alias("v")).select(
+        F.col("month").alias("month_start"), F.lit(ALLOCATION_OPTIONS[2]).alias("allocation_option"), F.col("v").alias("units"), F.lit(1).alias("per")
+    )
+    eom = pieces.groupBy("customer_id", "month").agg(F.max_by("bal", "start").alias("v")).select(
+        F.add_months("month", 1).alias("month_start"), F.lit(ALLOCATION_OPTIONS[0]).alias("allocation_option"), F.col("v").alias("units"), F.lit(1).alias("per")
+    )
+    spread = pieces.withColumn("target", F.explode(F.array(F.add_months("month", 1), F.add_months("month", 2))))
+    overlap = F.greatest(F.lit(0), F.datediff(F.least("hi", "target"), F.greatest("lo", F.date_sub("target", average_days))))
+    avg = spread.groupBy("customer_id", "target").agg(F.sum(F.col("bal") * overlap).alias("v")).select(
+        F.col("target").alias("month_start"), F.lit(ALLOCATION_OPTIONS[1]).alias("allocation_option"), F.col("v").alias("units"),
+        F.lit(average_days).alias("per"),
+    )
+    per_customer = peak.unionByName(eom).unionByName(avg).filter(F.col("month_start") <= last_month)
+    totals = per_customer.groupBy("month_start", "allocation_option").agg(
+        F.sum(F.greatest(F.col("units"), F.lit(0))).alias("s"), F.max("per").alias("per"), F.count(F.lit(1)).alias("customers")
+    )
+    return totals.select(
+        "month_start", "allocation_option",
+        round_ratio(F.col("s"), F.col("per"), 2, "decimal(22,2)").alias("data_required"),
+        F.col("customers").cast("bigint").alias("customers"),
+    )
+
+
+data_allocation_options_job = tables_job(data_allocation_options, "customer_transactions")
