@@ -1,6 +1,7 @@
 """Report runners, loaders and streams against DuckDB, plus restart behaviour."""
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,9 +50,8 @@ def test_rerun_replaces_answers(spark, small_dir):
 def test_load_fails_naming_the_table(spark, tmp_path, small_dir):
     src = tmp_path / "src"
     src.mkdir()
-    for name in ["members", "runners"]:
-        os.symlink(table_path(small_dir, name), table_path(str(src), name))
-    # a made-up members file whose join_date is text instead of a date
+    shutil.copyfile(table_path(small_dir, "runners"), table_path(str(src), "runners"))
+    # a made-up members file whose join_date is text instead of a date, written to a fresh path
     pq.write_table(pa.table({"customer_id": ["d1"], "join_date": ["2021-01-01"]}), table_path(str(src), "members"))
     with pytest.raises(SchemaMismatch, match="members"):
         loads.load_raw_tables(spark, str(src), str(tmp_path / "out"), ["runners", "members"])
