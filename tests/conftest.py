@@ -37,12 +37,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def table_dir(request):
-    """Each comparison runs on the smallest scale and on the copy with nulls and repeats."""
+    """Each comparison runs on the 0.01 scale and on the copy with nulls and repeats."""
     path = os.path.join(data_root(), request.param)
     if request.param == "odd" and not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
