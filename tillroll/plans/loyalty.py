@@ -1,11 +1,12 @@
 """Diner loyalty: spend, visits, favourite dishes, and points around the join date.
 
-Every query starts from :func:`daily_purchases`, which collapses the sales
-log to one row per diner, day and product with a purchase count. Diners are
-skewed (a few buy very often), and this partial aggregate is combined
-map-side, so the joins with ``members`` that follow see at most one row per
-diner, day and product however hot the diner is. Repeated purchases are
-expanded again only in the few rows a query returns.
+Queries over the sales log alone aggregate it in one pass, reading only the
+columns they need. Queries that meet ``members`` start from
+:func:`daily_purchases`, which collapses the log to one row per diner, day
+and product with a purchase count. Diners are skewed (a few buy very often),
+and this partial aggregate is combined map-side, so the join that follows
+sees at most one row per diner, day and product however hot the diner is.
+Repeated purchases are expanded again only in the few rows a query returns.
 """
 
 from __future__ import annotations
@@ -50,33 +51,42 @@ def _points_rate(product_name) -> "F.Column":
     return F.when(product_name == SUSHI, 20).otherwise(10)
 
 
+def _purchases(sales: DataFrame) -> "F.Column":
+    """Purchases a row stands for: its ``n`` in a daily table, else 1."""
+    return F.col("n") if "n" in sales.columns else F.lit(1)
+
+
 def total_spend(sales: DataFrame) -> DataFrame:
-    """Total menu spend per diner; off-menu and NULL products are ignored."""
-    d = _on_menu(daily_purchases(sales))
-    return d.groupBy("customer_id").agg(F.sum(F.col("price") * F.col("n")).cast("bigint").alias("total_price"))
+    """Total menu spend per diner; off-menu and NULL products are ignored.
+
+    One aggregation straight from the sales log: dates play no part, so
+    they are neither read nor shuffled.
+    """
+    d = _on_menu(sales)
+    return d.groupBy("customer_id").agg(F.sum(F.col("price") * _purchases(sales)).cast("bigint").alias("total_price"))
 
 
 def visit_days(sales: DataFrame) -> DataFrame:
     """Distinct days each diner bought anything (0 when every date is NULL)."""
-    return daily_purchases(sales).groupBy("customer_id").agg(F.count_distinct("order_date").cast("bigint").alias("days_count"))
+    return sales.groupBy("customer_id").agg(F.count_distinct("order_date").cast("bigint").alias("days_count"))
 
 
 def first_item(sales: DataFrame) -> DataFrame:
     """One product per diner: earliest date, then smallest product id, NULL ids last."""
-    dated = daily_purchases(sales).filter(F.col("order_date").isNotNull())
+    dated = sales.filter(F.col("order_date").isNotNull())
     return first_by(dated, ["customer_id"], [F.col("order_date")], ["product_id"]).select("customer_id", F.col("product_id").cast("int"))
 
 
 def item_popularity(sales: DataFrame) -> DataFrame:
     """Purchases of every product id (NULL forms a group), most bought first."""
-    counts = daily_purchases(sales).groupBy("product_id").agg(F.sum("n").cast("bigint").alias("prod_count"))
+    counts = sales.groupBy("product_id").agg(F.sum(_purchases(sales)).cast("bigint").alias("prod_count"))
     return counts.select("prod_count", "product_id").orderBy(F.desc("prod_count"), F.asc_nulls_last("product_id"))
 
 
 def favourite_item(sales: DataFrame) -> DataFrame:
     """Each diner's most bought menu items, ties kept."""
-    d = _on_menu(daily_purchases(sales))
-    counts = d.groupBy("customer_id", "product_name").agg(F.sum("n").alias("bought"))
+    d = _on_menu(sales)
+    counts = d.groupBy("customer_id", "product_name").agg(F.sum(_purchases(sales)).alias("bought"))
     return keep_top_ties(counts, ["customer_id"], "bought").select("customer_id", "product_name")
 
 
@@ -120,8 +130,8 @@ def spend_before_join(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 def points(sales: DataFrame) -> DataFrame:
     """10 points per currency unit, 20 on sushi, for every diner."""
-    d = _on_menu(daily_purchases(sales))
-    pts = F.col("price") * _points_rate(F.col("product_name")) * F.col("n")
+    d = _on_menu(sales)
+    pts = F.col("price") * _points_rate(F.col("product_name")) * _purchases(sales)
     return d.groupBy("customer_id").agg(F.sum(pts).cast("bigint").alias("points"))
 
 
