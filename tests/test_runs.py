@@ -113,3 +113,10 @@ def test_order_stream_counts_late_lines(spark, tmp_path):
     src = _write_batches(tmp_path, rows, schema, [2, 2, 1])
     got = {r.hour_start: r.pizza_count for r in ST.order_volume_stream(spark, src, str(tmp_path / "w")).collect()}
     assert got == {t(10, 0): 3, t(11, 0): 1}
+
+
+def test_stream_jobs_keep_each_source_apart(spark, small_dir, table_dir):
+    first = {r.hour_start: r.pizza_count for r in ST.order_volume_stream_job(spark, small_dir).collect()}
+    ST.order_volume_stream_job(spark, table_dir).collect()
+    again = {r.hour_start: r.pizza_count for r in ST.order_volume_stream_job(spark, small_dir).collect()}
+    assert first == again

@@ -9,6 +9,8 @@ keys themselves rather than by the number of rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +63,26 @@ def ledger_balance_stream(
     return out.select("customer_id", "txn_month", "net_transaction", F.col("closing_balance").cast("bigint"))
 
 
+def _work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """State and change log of ``job`` over one source folder, under the session's shared folder.
+
+    Each source folder gets its own checkpoint, so a stream over one folder
+    never counts the files of another; rerunning over the same folder resumes.
+    """
+    digest = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{job_root(spark, job)}/{digest}"
+
+
 def order_volume_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order-line file of ``tables_dir`` with state under the session's shared folder."""
-    return order_volume_stream(spark, tables_dir, job_root(spark, "order_volume_stream"), glob="customer_orders.parquet")
+    work = _work_dir(spark, "order_volume_stream", tables_dir)
+    return order_volume_stream(spark, tables_dir, work, glob="customer_orders.parquet")
 
 
 def ledger_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ledger file of ``tables_dir`` with state under the session's shared folder."""
-    return ledger_balance_stream(spark, tables_dir, job_root(spark, "ledger_balance_stream"), glob="customer_transactions.parquet")
+    work = _work_dir(spark, "ledger_balance_stream", tables_dir)
+    return ledger_balance_stream(spark, tables_dir, work, glob="customer_transactions.parquet")
 
 
 # DuckDB statements stating what the streams hold once every file has been read.
