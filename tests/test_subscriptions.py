@@ -19,6 +19,7 @@ CASES = [
     (S.days_to_annual_buckets_job, S.DAYS_TO_ANNUAL_BUCKETS_SQL),
     (S.downgrades_job, S.DOWNGRADES_SQL),
     (S.next_plan_after_trial_job, S.NEXT_PLAN_AFTER_TRIAL_SQL),
+    (S.monthly_revenue_job, S.MONTHLY_REVENUE_SQL),
 ]
 
 
@@ -37,3 +38,27 @@ def test_approximate_count_is_exact_when_small(spark, table_dir):
     got = S.customer_count_approx_job(spark, table_dir).first()[0]
     _, want = duckdb_rows(table_dir, S.CUSTOMER_COUNT_SQL)
     assert got == want[0][0]
+
+
+def test_monthly_revenue_by_hand(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    d = dt.date
+    # made-up histories: a month-end start, a same-day replacement, an annual plan and a churn
+    rows = [
+        (1, 0, d(2020, 1, 24)), (1, 1, d(2020, 1, 31)), (1, 4, d(2020, 4, 15)),
+        (2, 0, d(2020, 2, 1)), (2, 1, d(2020, 2, 8)), (2, 2, d(2020, 2, 8)), (2, 3, d(2020, 3, 8)),
+        (3, 0, d(2020, 5, 30)), (3, 2, d(2020, 6, 6)), (3, 2, d(2020, 6, 6)),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, plan_id int, start_date date")
+    got = {r.month_start: (r.payments, r.revenue) for r in S.monthly_revenue(df).collect()}
+    # customer 1: basic on Jan 31, Feb 29, Mar 31 (churn on Apr 15 stops the Apr 30 bill)
+    # customer 2: basic replaced the same day bills nothing; pro on Feb 8; annual on Mar 8
+    # customer 3: pro on Jun 6 and nothing later (the table ends in June)
+    assert got == {
+        d(2020, 1, 1): (1, Decimal("9.90")),
+        d(2020, 2, 1): (2, Decimal("29.80")),
+        d(2020, 3, 1): (2, Decimal("208.90")),
+        d(2020, 6, 1): (1, Decimal("19.90")),
+    }

@@ -210,6 +210,41 @@ def next_plan_after_trial(subs: DataFrame) -> DataFrame:
     return per_plan.withColumn("pct", round_ratio(F.col("customer_count") * 100, _customers_with_plans(subs), 2, "decimal(5,2)"))
 
 
+# Months between bills of each paid plan; trial and churn bill nothing.
+BILLING_MONTHS = {BASIC: 1, PRO: 1, ANNUAL: 12}
+
+
+def monthly_revenue(subs: DataFrame) -> DataFrame:
+    """Payments and revenue per calendar month implied by the plan history.
+
+    A paid plan bills its price on its start date and again every billing
+    period (one month, or twelve for the annual plan) on the same day of the
+    month, moved back to the month's last day when that day is missing. It
+    bills while it lasts: up to the day before the customer's next start
+    date (a plan replaced on its own start day bills nothing) or, for the
+    current plan, up to the last day of the month of the latest start in the
+    table. Each row emits at most one bill per month of its span, so the
+    expansion is bounded by the calendar, not by the number of customers.
+    """
+    h = _distinct_history(subs).filter(F.col("start_date").isNotNull())
+    w = Window.partitionBy("customer_id").orderBy(*_history_order())
+    until = F.last_day(subs.select(F.max("start_date")).scalar())
+    pid = F.col("plan_id")
+    paid = h.withColumn("_next", F.lead("start_date").over(w)).filter(pid.isin(*BILLING_MONTHS))
+    stop = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), until), until)
+    period = lookup(BILLING_MONTHS, pid)
+    span = (F.year(stop) - F.year("start_date")) * 12 + F.month(stop) - F.month("start_date")
+    bills = paid.select(
+        pid, "start_date", stop.alias("_stop"), period.alias("_period"),
+        F.explode(F.sequence(F.lit(0), F.greatest(F.floor(span / period).cast("int"), F.lit(0)))).alias("_k"),
+    ).select(pid, "_stop", F.add_months("start_date", F.col("_k") * F.col("_period")).alias("bill_date"))
+    bills = bills.filter(F.col("bill_date") <= F.col("_stop"))
+    price = lookup(PLAN_PRICES, pid, "decimal(5,2)")
+    return bills.groupBy(F.trunc("bill_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(price).cast("decimal(18,2)").alias("revenue")
+    )
+
+
 plan_details_job = tables_job(plan_details, "subscriptions")
 trial_starts_job = tables_job(trial_starts, "subscriptions")
 customer_journey_job = tables_job(customer_journey, "subscriptions")
@@ -226,6 +261,7 @@ days_to_annual_job = tables_job(days_to_annual, "subscriptions")
 days_to_annual_buckets_job = tables_job(days_to_annual_buckets, "subscriptions")
 downgrades_job = tables_job(downgrades, "subscriptions")
 next_plan_after_trial_job = tables_job(next_plan_after_trial, "subscriptions")
+monthly_revenue_job = tables_job(monthly_revenue, "subscriptions")
 
 
 # DuckDB statements over the raw tables that state what each query returns.
@@ -288,3 +324,16 @@ nx AS (SELECT o.customer_id, o.plan_id, row_number() OVER (PARTITION BY o.custom
 g AS (SELECT p.plan_name, COUNT(*) AS customer_count FROM nx JOIN plans p ON nx.plan_id = p.plan_id WHERE k = 1 GROUP BY p.plan_name)
 SELECT plan_name, CAST(customer_count AS BIGINT) AS customer_count,
        {round_ratio_sql('customer_count * 100', _VALID_CUSTOMERS, 2, 'DECIMAL(5,2)')} AS pct FROM g"""
+MONTHLY_REVENUE_SQL = f"""WITH {PLANS_SQL},
+h AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions WHERE plan_id BETWEEN 0 AND 4 AND start_date IS NOT NULL),
+n AS (SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_start FROM h),
+lim AS (SELECT last_day(max(start_date)) AS until FROM subscriptions),
+p AS (SELECT n.plan_id, n.start_date, CASE WHEN n.plan_id = 3 THEN 12 ELSE 1 END AS period,
+             CASE WHEN n.next_start IS NULL OR CAST(n.next_start - 1 AS DATE) > lim.until THEN lim.until
+                  ELSE CAST(n.next_start - 1 AS DATE) END AS stop
+      FROM n, lim WHERE n.plan_id IN (1, 2, 3)),
+b AS (SELECT p.plan_id, p.stop, CAST(p.start_date + to_months(CAST(k.k * p.period AS INTEGER)) AS DATE) AS bill_date
+      FROM p, LATERAL (SELECT unnest(generate_series(0, greatest(date_diff('month', p.start_date, p.stop) // p.period, 0))) AS k) k)
+SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month_start, CAST(COUNT(*) AS BIGINT) AS payments,
+       CAST(SUM(pl.price) AS DECIMAL(18,2)) AS revenue
+FROM b JOIN plans pl ON b.plan_id = pl.plan_id WHERE bill_date <= stop GROUP BY 1"""
