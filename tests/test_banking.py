@@ -22,6 +22,7 @@ CASES = [
     (B.balance_growth_abs_job, B.BALANCE_GROWTH_ABS_SQL),
     (B.monthly_balance_filled_job, B.MONTHLY_BALANCE_FILLED_SQL),
     (B.customer_profile_job, B.CUSTOMER_PROFILE_SQL),
+    (B.negative_balance_days_job, B.NEGATIVE_BALANCE_DAYS_SQL),
 ]
 
 

@@ -373,6 +373,48 @@ AVERAGE_DAYS = 30
 ALLOCATION_OPTIONS = ("end_of_previous_month", "average_previous_30_days", "real_time_peak")
 
 
+def balance_segments(transactions: DataFrame) -> DataFrame:
+    """Each customer's end-of-day balance as constant pieces within calendar months.
+
+    Columns: ``customer_id``, ``month`` (first day), ``start`` (the entry day
+    that set the balance), ``lo`` and ``hi`` (the piece covers days
+    ``lo <= day < hi``), and ``bal``. Entries with no date or amount are left
+    out; every customer's pieces run from their first entry to the day after
+    the last ledger date of the whole table. Entries are netted per customer
+    and day first (a partial aggregate, so a customer holding much of the
+    ledger costs one row per active day), and the window over those rows is
+    bounded by the calendar.
+    """
+    dated = transactions.filter(F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull())
+    horizon = dated.select(F.date_add(F.max("txn_date"), 1)).scalar()
+    daily = dated.groupBy("customer_id", "txn_date").agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).alias("net"))
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    seg = daily.select(
+        "customer_id", F.col("txn_date").alias("start"),
+        F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bal"),
+        F.coalesce(F.lead("txn_date").over(w), horizon).alias("stop"),
+    )
+    return seg.withColumn(
+        "month", F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH")))
+    ).withColumn("lo", F.greatest("start", "month")).withColumn("hi", F.least("stop", F.add_months("month", 1)))
+
+
+def negative_balance_days(transactions: DataFrame) -> DataFrame:
+    """Days each customer ends below zero in every month from their first entry to the ledger's last date.
+
+    ``days_below_zero`` counts days whose end-of-day balance is negative
+    (0 in a month that stays at or above zero) and ``lowest_balance`` is the
+    month's lowest end-of-day balance. Built from :func:`balance_segments`,
+    so it costs an aggregation over at most one piece per customer and
+    active day.
+    """
+    pieces = balance_segments(transactions)
+    below = F.when(F.col("bal") < 0, F.datediff("hi", "lo")).otherwise(0)
+    return pieces.groupBy("customer_id", F.col("month").alias("month_start")).agg(
+        F.sum(below).cast("bigint").alias("days_below_zero"), F.min("bal").cast("bigint").alias("lowest_balance")
+    )
+
+
 def data_allocation_options(transactions: DataFrame, average_days: int = AVERAGE_DAYS) -> DataFrame:
     """Data (one unit per currency unit of positive balance) to provision per month under three options.
 
@@ -387,19 +429,9 @@ def data_allocation_options(transactions: DataFrame, average_days: int = AVERAGE
     are split at month boundaries, so windows see at most one row per
     customer and active day, and every later step is an aggregation.
     """
-    dated = transactions.filter(F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull())
-    horizon = dated.select(F.date_add(F.max("txn_date"), 1)).scalar()
-    last_month = dated.select(F.trunc(F.max("txn_date"), "month")).scalar()
-    daily = dated.groupBy("customer_id", "txn_date").agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).alias("net"))
-    w = Window.partitionBy("customer_id").orderBy("txn_date")
-    seg = daily.select(
-        "customer_id", F.col("txn_date").alias("start"),
-        F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bal"),
-        F.coalesce(F.lead("txn_date").over(w), horizon).alias("stop"),
-    )
-    pieces = seg.withColumn(
-        "month", F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH")))
-    ).withColumn("lo", F.greatest("start", "month")).withColumn("hi", F.least("stop", F.add_months("month", 1)))
+    pieces = balance_segments(transactions)
+    last_month = transactions.filter(F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull()).select(
+        F.trunc(F.max("txn_date"), "month")).scalar()
 
     peak = pieces.groupBy("customer_id", "month").agg(F.max("bal").alias("v")).select(
         F.col("month").alias("month_start"), F.lit(ALLOCATION_OPTIONS[2]).alias("allocation_option"), F.col("v").alias("units"), F.lit(1).alias("per")
@@ -425,3 +457,15 @@ def data_allocation_options(transactions: DataFrame, average_days: int = AVERAGE
 
 
 data_allocation_options_job = tables_job(data_allocation_options, "customer_transactions")
+negative_balance_days_job = tables_job(negative_balance_days, "customer_transactions")
+
+NEGATIVE_BALANCE_DAYS_SQL = f"""WITH d AS (SELECT customer_id, txn_date, SUM({SIGNED_SQL}) AS net FROM customer_transactions
+           WHERE txn_date IS NOT NULL AND txn_amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT customer_id, txn_date, SUM(net) OVER (PARTITION BY customer_id ORDER BY txn_date) AS bal FROM d),
+f AS (SELECT customer_id, MIN(txn_date) AS first_date FROM d GROUP BY 1),
+lim AS (SELECT MAX(txn_date) AS last_date FROM d),
+days AS (SELECT f.customer_id, CAST(unnest(generate_series(f.first_date, lim.last_date, INTERVAL 1 DAY)) AS DATE) AS day FROM f, lim),
+b AS (SELECT days.customer_id, days.day, r.bal FROM days ASOF JOIN r ON days.customer_id = r.customer_id AND days.day >= r.txn_date)
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month_start,
+       CAST(COUNT(*) FILTER (WHERE bal < 0) AS BIGINT) AS days_below_zero, CAST(MIN(bal) AS BIGINT) AS lowest_balance
+FROM b GROUP BY 1, 2"""
