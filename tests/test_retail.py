@@ -18,6 +18,7 @@ CASES = [
     (RT.demographic_share_job, RT.DEMOGRAPHIC_SHARE_SQL),
     (RT.segment_contribution_job, RT.SEGMENT_CONTRIBUTION_SQL),
     (RT.avg_transaction_job, RT.AVG_TRANSACTION_SQL),
+    (RT.platform_growth_job, RT.PLATFORM_GROWTH_SQL),
 ]
 
 
@@ -44,3 +45,28 @@ def test_before_after_totals(spark, small_dir):
         parts = [r for (d, _), r in rows.items() if d == dim]
         assert sum(r.before_sales for r in parts) == total.before_sales
         assert sum(r.after_sales for r in parts) == total.after_sales
+
+
+def test_platform_growth_by_hand(spark):
+    from decimal import Decimal
+
+    # made-up slices: two slices in one week, a skipped week, a zero week and a NULL market
+    rows = [
+        ("6/1/20", "EU", "Retail", 100), ("6/1/20", "EU", "Retail", 50), ("13/1/20", "EU", "Retail", 165),
+        ("27/1/20", "EU", "Retail", 10), ("3/2/20", "EU", "Retail", 0), ("10/2/20", "EU", "Retail", 5),
+        ("6/1/20", None, "Shopify", 8), ("13/1/20", None, "Shopify", 6),
+    ]
+    raw = spark.createDataFrame(
+        [(w, r, p, "C1", "New", 1, v) for (w, r, p, v) in rows],
+        "week_date string, region string, platform string, segment string, customer_type string, transactions bigint, sales bigint",
+    )
+    got = {(r.region, r.week_date): (r.sales, r.prev_week_sales, r.growth_pct) for r in RT.platform_growth(RT.clean_weekly_sales(raw)).collect()}
+    assert got == {
+        ("EU", dt.date(2020, 1, 6)): (150, None, None),
+        ("EU", dt.date(2020, 1, 13)): (165, 150, Decimal("10.00")),
+        ("EU", dt.date(2020, 1, 27)): (10, None, None),
+        ("EU", dt.date(2020, 2, 3)): (0, 10, Decimal("-100.00")),
+        ("EU", dt.date(2020, 2, 10)): (5, 0, None),
+        (None, dt.date(2020, 1, 6)): (8, None, None),
+        (None, dt.date(2020, 1, 13)): (6, 8, Decimal("-25.00")),
+    }

@@ -173,6 +173,27 @@ def before_after_impact(clean: DataFrame, change_date: dt.date = CHANGE_DATE, we
     )
 
 
+def platform_growth(clean: DataFrame) -> DataFrame:
+    """Week-on-week sales growth per market and platform, for the weekly report.
+
+    Each week's total is compared with the same market and platform's total
+    for the week exactly seven days earlier (NULL markets or platforms match
+    each other). ``growth_pct`` is ``100 * (sales - prev) / prev`` rounded to
+    two decimals, NULL when the earlier week has no slice or a zero or NULL
+    total. The shifted self-join runs over weekly totals (markets x
+    platforms x weeks), never over slices.
+    """
+    keys = ["region", "platform", "week_date"]
+    weekly = clean.filter(F.col("week_date").isNotNull()).groupBy(*keys).agg(F.sum("sales").cast("bigint").alias("sales"))
+    prev = weekly.select(
+        F.col("region").alias("_r"), F.col("platform").alias("_p"), F.date_add("week_date", 7).alias("_w"), F.col("sales").alias("prev_week_sales")
+    )
+    on = weekly["region"].eqNullSafe(prev["_r"]) & weekly["platform"].eqNullSafe(prev["_p"]) & (weekly["week_date"] == prev["_w"])
+    j = weekly.join(prev, on, "left")
+    growth = round_ratio((F.col("sales") - F.col("prev_week_sales")) * 100, F.col("prev_week_sales"), 2, "decimal(20,2)")
+    return j.select(*keys, "sales", "prev_week_sales", growth.alias("growth_pct"))
+
+
 def _from_raw(fn):
     def run(sales: DataFrame) -> DataFrame:
         return fn(clean_weekly_sales(sales))
@@ -195,6 +216,7 @@ demographic_share_job = tables_job(_from_raw(demographic_share), "weekly_sales")
 segment_contribution_job = tables_job(_from_raw(segment_contribution), "weekly_sales")
 avg_transaction_job = tables_job(_from_raw(avg_transaction), "weekly_sales")
 before_after_impact_job = tables_job(_from_raw(before_after_impact), "weekly_sales")
+platform_growth_job = tables_job(_from_raw(platform_growth), "weekly_sales")
 
 
 # DuckDB statements over the raw tables that state what each query returns.
@@ -272,3 +294,9 @@ g AS (SELECT grouping({', '.join(_DIMS)}) AS gid, {', '.join(_DIMS)},
 SELECT CASE gid WHEN 31 THEN 'all' {_DIM_CASE} END AS dimension, CASE gid WHEN 31 THEN 'all' {_VAL_CASE} END AS value,
        CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS after_sales, CAST(a - b AS BIGINT) AS variance,
        {round_ratio_sql('(a - b) * 100', 'b', 2, 'DECIMAL(12,2)')} AS pct_change FROM g"""
+PLATFORM_GROWTH_SQL = f"""WITH {CLEAN_SALES_CTE},
+w AS (SELECT region, platform, week_date, CAST(SUM(sales) AS BIGINT) AS sales FROM cws WHERE week_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT w.region, w.platform, w.week_date, w.sales, p.sales AS prev_week_sales,
+       {round_ratio_sql('(w.sales - p.sales) * 100', 'p.sales', 2, 'DECIMAL(20,2)')} AS growth_pct
+FROM w LEFT JOIN w p ON w.region IS NOT DISTINCT FROM p.region AND w.platform IS NOT DISTINCT FROM p.platform
+ AND w.week_date = CAST(p.week_date + 7 AS DATE)"""
