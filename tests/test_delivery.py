@@ -26,9 +26,29 @@ CASES = [
     (D.duration_range_job, D.DURATION_RANGE_SQL),
     (D.speed_job, D.SPEED_SQL),
     (D.success_rate_job, D.SUCCESS_RATE_SQL),
+    (D.rating_distribution_job, D.RATING_DISTRIBUTION_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, table_dir, job, sql):
     assert_same(job(spark, table_dir), table_dir, sql)
+
+
+def test_rating_distribution_by_hand(spark):
+    from decimal import Decimal
+
+    # made-up feeds: a repeated runner row, a repeated rating, ratings 0 and 6, a NULL rating, an unassigned order
+    ro = spark.createDataFrame(
+        [(1, 7, None, None, None, None), (1, 7, None, None, None, None), (2, 7, None, None, None, "customer"), (3, 8, None, None, None, None)],
+        "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, cancellation string",
+    )
+    ratings = spark.createDataFrame(
+        [(1, 5, None), (1, 5, None), (2, 2, None), (2, 0, None), (3, 6, None), (3, None, None), (9, 4, None)],
+        "order_id bigint, rating int, review string",
+    )
+    got = {r.runner_id: tuple(r)[1:] for r in D.rating_distribution(ro, ratings).collect()}
+    assert got == {
+        7: (3, 0, 1, 0, 0, 2, 1, 0, Decimal("4.00")),
+        8: (0, 0, 0, 0, 0, 0, 1, 1, None),
+    }

@@ -226,6 +226,29 @@ def success_rate(runner_orders: DataFrame) -> DataFrame:
     return agg.withColumn("delivery_percentage", truncated_percent(F.col("picked_up"), F.col("assigned")))
 
 
+def rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per runner, how the ratings of their orders spread over 1-5, to check the ratings feed.
+
+    Every rating row counts as given (repeats too, cancelled orders too); a
+    rating reaches each runner its order was handed to, once per runner even
+    when the runner row is repeated. ``out_of_range`` counts ratings outside
+    1-5, ``unrated`` NULL ratings, and ``avg_rating`` is the exact mean of
+    the in-range ratings, rounded to two decimals. Both sides meet on
+    ``order_id`` (a handful of rows per value) and the result is one partial
+    aggregate per runner.
+    """
+    ro = runner_orders.filter(F.col("runner_id").isNotNull()).select("order_id", "runner_id").distinct()
+    rated = ro.join(ratings.select("order_id", "rating"), "order_id")
+    r = F.col("rating")
+    in_range = r.between(1, 5)
+    counts = [F.count_if(r == k).alias(f"rating_{k}") for k in range(1, 6)]
+    return rated.groupBy("runner_id").agg(
+        F.count_if(in_range).alias("ratings_in_range"), *counts,
+        F.count_if(r.isNotNull() & ~in_range).alias("out_of_range"), F.count_if(r.isNull()).alias("unrated"),
+        round_ratio(F.sum(F.when(in_range, r)), F.count_if(in_range), 2, "decimal(4,2)").alias("avg_rating"),
+    )
+
+
 clean_customer_orders_job = tables_job(clean_customer_orders, "customer_orders")
 clean_runner_orders_job = tables_job(clean_runner_orders, "runner_orders")
 order_deliveries_job = tables_job(order_deliveries, "customer_orders", "runner_orders")
@@ -248,6 +271,7 @@ customer_distance_job = tables_job(customer_distance, "customer_orders", "runner
 duration_range_job = tables_job(duration_range, "customer_orders", "runner_orders")
 speed_job = tables_job(speed, "customer_orders", "runner_orders")
 success_rate_job = tables_job(success_rate, "runner_orders")
+rating_distribution_job = tables_job(rating_distribution, "runner_orders", "runner_ratings")
 
 
 # DuckDB statements over the raw tables that state what each query returns.
@@ -344,3 +368,14 @@ SUCCESS_RATE_SQL = f"""WITH {CLEAN_RUNNERS_CTE}
 SELECT runner_id, CAST(COUNT(pickup_time) AS BIGINT) AS picked_up, CAST(COUNT(*) AS BIGINT) AS assigned,
        {truncated_percent_sql('COUNT(pickup_time)', 'COUNT(*)')} AS delivery_percentage
 FROM ro GROUP BY runner_id"""
+RATING_DISTRIBUTION_SQL = f"""WITH ro AS (SELECT DISTINCT order_id, runner_id FROM runner_orders WHERE runner_id IS NOT NULL),
+r AS (SELECT ro.runner_id, t.rating FROM ro JOIN runner_ratings t ON ro.order_id = t.order_id)
+SELECT runner_id,
+       CAST(COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS BIGINT) AS ratings_in_range,
+       CAST(COUNT(*) FILTER (WHERE rating = 1) AS BIGINT) AS rating_1, CAST(COUNT(*) FILTER (WHERE rating = 2) AS BIGINT) AS rating_2,
+       CAST(COUNT(*) FILTER (WHERE rating = 3) AS BIGINT) AS rating_3, CAST(COUNT(*) FILTER (WHERE rating = 4) AS BIGINT) AS rating_4,
+       CAST(COUNT(*) FILTER (WHERE rating = 5) AS BIGINT) AS rating_5,
+       CAST(COUNT(*) FILTER (WHERE rating IS NOT NULL AND rating NOT BETWEEN 1 AND 5) AS BIGINT) AS out_of_range,
+       CAST(COUNT(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS unrated,
+       {round_ratio_sql('SUM(rating) FILTER (WHERE rating BETWEEN 1 AND 5)', 'COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5)', 2, 'DECIMAL(4,2)')} AS avg_rating
+FROM r GROUP BY runner_id"""
