@@ -62,3 +62,13 @@ def test_monthly_revenue_by_hand(spark):
         d(2020, 3, 1): (2, Decimal("208.90")),
         d(2020, 6, 1): (1, Decimal("19.90")),
     }
+
+
+def test_approximate_count_meets_its_bound_and_repeats(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(0, 600_000).select((F.col("id") * 7919 % 250_000).alias("customer_id"))
+    first = S.customer_count_approx(ids).first()[0]
+    again = S.customer_count_approx(ids.repartition(13)).first()[0]
+    assert first == again
+    assert abs(first - 250_000) <= 0.02 * 250_000

@@ -28,6 +28,8 @@ SNAPSHOT = dt.date(2020, 12, 31)
 JOURNEY_SIZE = 4
 # Approximate distinct counts below this estimate are replaced by the exact count.
 EXACT_BELOW = 2_000
+# Log2 of the number of buckets of the distinct-count sketch.
+SKETCH_LG_K = 16
 
 
 def _known(subs: DataFrame) -> DataFrame:
@@ -82,14 +84,17 @@ def customer_count(subs: DataFrame) -> DataFrame:
     return subs.agg(F.count_distinct("customer_id").alias("customer_count"))
 
 
-def customer_count_approx(subs: DataFrame, rsd: float = 0.005, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct customers estimated with HyperLogLog++ (relative error ``rsd``); exact for small counts.
+def customer_count_approx(subs: DataFrame, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct customers estimated with an HLL sketch of ``2**lg_k`` buckets; exact for small counts.
 
-    One HLL pass with a fixed-size state per task. When the estimate is under
-    ``exact_below`` the exact count is cheap and is returned instead.
-    The estimate is deterministic: HLL registers merge by maximum.
+    Each task builds one fixed-size sketch (a binary buffer, so the aggregate
+    stays cheap however many rows a task reads) and the sketches merge by
+    bucket maximum, which gives the same estimate whatever the merge order.
+    With 65,536 buckets the relative standard error is about 0.4%. When the
+    estimate is under ``exact_below`` the exact count is cheap and is
+    returned instead.
     """
-    approx = subs.agg(F.approx_count_distinct("customer_id", rsd).alias("customer_count"))
+    approx = subs.agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint").alias("customer_count"))
     estimate = approx.first()["customer_count"]
     if estimate < exact_below:
         return customer_count(subs)
