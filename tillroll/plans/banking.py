@@ -20,7 +20,7 @@ from tillroll.functions.text import lookup
 from tillroll.operators.balances import running_balance, signed_amount
 from tillroll.operators.joins import salted_join
 from tillroll.plans.jobs import tables_job
-from tillroll.sources.reference import REGIONS
+from tillroll.sources.fixed import REGIONS
 
 PERCENTILES = [0.5, 0.8, 0.95]
 GROWTH_THRESHOLD = 5

@@ -20,7 +20,7 @@ from tillroll.functions.sql import MENU_SQL
 from tillroll.functions.text import lookup
 from tillroll.operators.ranking import first_by, keep_top_ties
 from tillroll.plans.jobs import tables_job
-from tillroll.sources.reference import MENU, MENU_NAMES, MENU_PRICES
+from tillroll.sources.fixed import MENU, MENU_NAMES, MENU_PRICES
 
 PROMO_CUTOFF = dt.date(2021, 1, 31)
 PROMO_DAYS = 6

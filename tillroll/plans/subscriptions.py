@@ -20,7 +20,7 @@ from tillroll.functions.sql import PLANS_SQL, round_ratio_sql, truncated_percent
 from tillroll.functions.text import lookup
 from tillroll.operators.joins import sized_broadcast
 from tillroll.plans.jobs import tables_job
-from tillroll.sources.reference import PLAN_NAMES, PLAN_PRICES, PLANS
+from tillroll.sources.fixed import PLAN_NAMES, PLAN_PRICES, PLANS
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
 REPORT_YEAR = 2020

@@ -1 +1 @@
-"""Readers for the raw tables, fixed reference data, and answer sinks."""
+"""Readers for the raw tables, fixed business data, and answer sinks."""

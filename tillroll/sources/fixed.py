@@ -1,4 +1,4 @@
-"""Fixed reference data that no table holds.
+"""Fixed business data that no table holds: menu, plans, bank regions and pizza prices.
 
 Each mapping is tiny and fixed, so queries embed it in the plan as a literal
 map instead of joining a lookup table.
