@@ -10,6 +10,7 @@ one cut short by a stop, and rerunning a job replaces any partial answer.
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,15 +53,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_answers(spark: SparkSession, answers: dict[str, DataFrame], out_dir: str, partition_by: dict | None = None) -> DataFrame:
+def write_answers(
+    spark: SparkSession, answers: dict[str, DataFrame], out_dir: str, partition_by: dict | None = None, concurrent: int = 4
+) -> DataFrame:
     """Write each answer whole to ``out_dir/<name>`` and report the rows stored per answer.
 
-    The row count is read back from the stored output, so it states what a
-    reader will see rather than what the plan meant to write.
+    Answers are independent Spark jobs, most of them small, so up to
+    ``concurrent`` of them are submitted at once from separate threads and
+    share the executors instead of running one after another. The row count
+    is read back from the stored output, so it states what a reader will see
+    rather than what the plan meant to write.
     """
     partition_by = partition_by or {}
-    rows = []
-    for name, df in answers.items():
-        stored = write_table(df, f"{out_dir}/{name}", partition_by.get(name))
-        rows.append((name, stored.count()))
+
+    def store(name: str) -> tuple[str, int]:
+        return name, write_table(answers[name], f"{out_dir}/{name}", partition_by.get(name)).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        rows = list(pool.map(store, list(answers)))
     return spark.createDataFrame(rows, "query string, rows bigint")
