@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -9,24 +11,29 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillroll.sources.tables import RAW_SCHEMAS, check_schema, declared_schema, table_path
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, out_dir: str, names: list[str] | None = None) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, source_dir: str, out_dir: str, names: list[str] | None = None, concurrent: int = 4
+) -> DataFrame:
     """Store every raw table unchanged under ``out_dir/<name>`` and report rows read and written.
 
     All footers are checked against the declared schemas before anything is
     written, so a drifted file fails the job, naming its table, and leaves no
     table of the run half-written. Values are stored exactly as read. Each
     table replaces its earlier copy, so a rerun after a stop gives identical
-    tables.
+    tables. Tables are independent jobs, stored up to ``concurrent`` at once.
     """
     names = list(names or RAW_SCHEMAS)
     for name in names:
         check_schema(name, spark.read.parquet(table_path(source_dir, name)).schema)
-    rows = []
-    for name in names:
+
+    def store(name: str) -> tuple[str, int, int]:
         src = spark.read.schema(declared_schema(name)).parquet(table_path(source_dir, name))
         dest = f"{out_dir}/{name}"
         src.write.mode("overwrite").parquet(dest)
-        rows.append((name, src.count(), spark.read.schema(declared_schema(name)).parquet(dest).count()))
+        return name, src.count(), spark.read.schema(declared_schema(name)).parquet(dest).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        rows = list(pool.map(store, names))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
