@@ -78,9 +78,12 @@ def nodes_unique(nodes: DataFrame) -> DataFrame:
     return nodes.agg(F.count_distinct("node_id").alias("node_count"))
 
 
-def nodes_per_region(nodes: DataFrame) -> DataFrame:
-    """Allocation rows per known region."""
-    return region_nodes(nodes).groupBy("region_id", "region_name").agg(F.count("node_id").alias("node_count"))
+def nodes_per_region(nodes: DataFrame, measure: str = "rows") -> DataFrame:
+    """Per known region, allocation rows with a node (``measure="rows"``) or distinct node ids (``"distinct"``)."""
+    if measure not in ("rows", "distinct"):
+        raise ValueError(f"measure must be 'rows' or 'distinct', not {measure!r}")
+    value = F.count("node_id") if measure == "rows" else F.count_distinct("node_id")
+    return region_nodes(nodes).groupBy("region_id", "region_name").agg(value.alias("node_count"))
 
 
 def customers_per_region(nodes: DataFrame) -> DataFrame:

@@ -219,11 +219,19 @@ def speed(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def success_rate(runner_orders: DataFrame) -> DataFrame:
-    """Per runner, picked-up over assigned rows as a truncated percentage."""
+def success_rate(runner_orders: DataFrame, truncate: bool = True) -> DataFrame:
+    """Per runner, picked-up over assigned rows as a percentage.
+
+    By default the percentage is truncated to a whole number; with
+    ``truncate=False`` it is rounded half away from zero to two decimals.
+    """
     ro = clean_runner_orders(runner_orders)
     agg = ro.groupBy("runner_id").agg(F.count("pickup_time").alias("picked_up"), F.count(F.lit(1)).alias("assigned"))
-    return agg.withColumn("delivery_percentage", truncated_percent(F.col("picked_up"), F.col("assigned")))
+    if truncate:
+        pct = truncated_percent(F.col("picked_up"), F.col("assigned"))
+    else:
+        pct = round_ratio(F.col("picked_up") * 100, F.col("assigned"), 2, "decimal(5,2)")
+    return agg.withColumn("delivery_percentage", pct)
 
 
 def rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:

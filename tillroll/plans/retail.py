@@ -41,22 +41,33 @@ def _decode(c, mapping: dict):
     return out.otherwise(UNKNOWN)
 
 
-def clean_weekly_sales(sales: DataFrame) -> DataFrame:
-    """Typed weekly slices with ISO week, month, year, decoded segment and truncated average transaction."""
-    week = parse_day_month_year(F.col("week_date"))
+def clean_weekly_sales(sales: DataFrame, week: str = "iso", avg_scale: int = 0) -> DataFrame:
+    """Typed weekly slices with week number, month, year, decoded segment and average transaction.
+
+    ``week="iso"`` numbers weeks by ISO week; ``week="ordinal"`` numbers
+    seven-day blocks counted from 1 January (``(day of year - 1) div 7 + 1``).
+    ``avg_scale=0`` stores the average transaction truncated to a whole
+    number; a positive scale rounds it half away from zero to that many
+    decimals instead.
+    """
+    if week not in ("iso", "ordinal"):
+        raise ValueError(f"week must be 'iso' or 'ordinal', not {week!r}")
+    day = parse_day_month_year(F.col("week_date"))
+    week_num = F.weekofyear(day) if week == "iso" else (F.floor((F.dayofyear(day) - 1) / 7) + 1).cast("int")
     segment = F.coalesce(missing_to_null(F.col("segment")), F.lit(UNKNOWN))
     tx = F.col("transactions")
+    avg = truncated_div(F.col("sales"), tx) if avg_scale == 0 else round_ratio(F.col("sales"), tx, avg_scale, f"decimal(38,{avg_scale})")
     return sales.select(
-        week.alias("week_date"),
-        F.weekofyear(week).alias("week_num"),
-        F.month(week).alias("month_num"),
-        F.year(week).alias("calendar_year"),
+        day.alias("week_date"),
+        week_num.alias("week_num"),
+        F.month(day).alias("month_num"),
+        F.year(day).alias("calendar_year"),
         "region", "platform",
         segment.alias("segment"),
         _decode(F.substring(segment, -1, 1), AGE_BANDS).alias("age_band"),
         _decode(F.substring(segment, 1, 1), DEMOGRAPHICS).alias("demographic"),
         "customer_type", "transactions", "sales",
-        truncated_div(F.col("sales"), tx).alias("avg_transaction"),
+        avg.alias("avg_transaction"),
     )
 
 
@@ -100,9 +111,12 @@ def region_month_sales(clean: DataFrame) -> DataFrame:
     return agg.select("region", "month_num", millions_text(F.col("s")).alias("total_sales"))
 
 
-def platform_transactions(clean: DataFrame) -> DataFrame:
-    """Slices with a transaction figure per platform (rows, not transactions)."""
-    return clean.groupBy("platform").agg(F.count("transactions").alias("trans_count"))
+def platform_transactions(clean: DataFrame, measure: str = "rows") -> DataFrame:
+    """Per platform, slices with a transaction figure (``measure="rows"``) or the summed transactions (``"sum"``)."""
+    if measure not in ("rows", "sum"):
+        raise ValueError(f"measure must be 'rows' or 'sum', not {measure!r}")
+    value = F.count("transactions") if measure == "rows" else F.sum("transactions").cast("bigint")
+    return clean.groupBy("platform").agg(value.alias("trans_count"))
 
 
 def platform_share(clean: DataFrame) -> DataFrame:
