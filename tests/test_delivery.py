@@ -27,6 +27,7 @@ CASES = [
     (D.speed_job, D.SPEED_SQL),
     (D.success_rate_job, D.SUCCESS_RATE_SQL),
     (D.rating_distribution_job, D.RATING_DISTRIBUTION_SQL),
+    (D.weekday_hour_volume_job, D.WEEKDAY_HOUR_VOLUME_SQL),
 ]
 
 

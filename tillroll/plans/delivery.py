@@ -147,6 +147,19 @@ def by_weekday(orders: DataFrame) -> DataFrame:
     return _volume(orders, weekday_name(F.col("order_time")), "day_name")
 
 
+def weekday_hour_volume(orders: DataFrame) -> DataFrame:
+    """Pizzas per weekday and hour of day with their share of all pizzas, for staffing kitchen and couriers.
+
+    At most 7 x 24 groups, so the share is a window over the aggregated
+    counts only.
+    """
+    t = F.col("order_time")
+    keyed = orders.select(weekday_name(t).alias("day_name"), F.hour(t).alias("pizza_hour"), F.col("order_id").isNotNull().cast("int").alias("_line"))
+    counts = keyed.groupBy("day_name", "pizza_hour").agg(F.sum("_line").alias("order_count"))
+    shares = share_of_total(counts, ["day_name", "pizza_hour", "order_count"], [], "order_count", "volume_pct", 2, "decimal(5,2)")
+    return shares.select("day_name", "pizza_hour", F.col("order_count").cast("bigint"), "volume_pct")
+
+
 # Courier metrics.
 
 def weekly_signups(runners: DataFrame, origin: dt.date = SIGNUP_ORIGIN) -> DataFrame:
@@ -280,6 +293,7 @@ duration_range_job = tables_job(duration_range, "customer_orders", "runner_order
 speed_job = tables_job(speed, "customer_orders", "runner_orders")
 success_rate_job = tables_job(success_rate, "runner_orders")
 rating_distribution_job = tables_job(rating_distribution, "runner_orders", "runner_ratings")
+weekday_hour_volume_job = tables_job(weekday_hour_volume, "customer_orders")
 
 
 # DuckDB statements over the raw tables that state what each query returns.
@@ -387,3 +401,7 @@ SELECT runner_id,
        CAST(COUNT(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS unrated,
        {round_ratio_sql('SUM(rating) FILTER (WHERE rating BETWEEN 1 AND 5)', 'COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5)', 2, 'DECIMAL(4,2)')} AS avg_rating
 FROM r GROUP BY runner_id"""
+WEEKDAY_HOUR_VOLUME_SQL = f"""WITH g AS (SELECT dayname(order_time) AS day_name, CAST(hour(order_time) AS INTEGER) AS pizza_hour,
+                         COUNT(order_id) AS order_count FROM customer_orders GROUP BY 1, 2)
+SELECT day_name, pizza_hour, CAST(order_count AS BIGINT) AS order_count,
+       {round_ratio_sql('order_count * 100', '(SELECT SUM(order_count) FROM g)', 2, 'DECIMAL(5,2)')} AS volume_pct FROM g"""
