@@ -7,6 +7,11 @@ replays after a failure replaces its own partition instead of adding rows.
 Reading the current table keeps, per key, the value from the latest batch.
 State lives in the query's checkpoint, so a restart resumes where the last
 committed batch ended.
+
+So that reads do not slow down as batches pile up, :func:`compact` stores
+the current table as a snapshot ``upto=<last batch>`` in a new folder after
+each run; readers then take the newest finished snapshot plus only the
+batches after it, which partition pruning on ``batch_id`` skips to.
 """
 
 from __future__ import annotations
@@ -35,8 +40,37 @@ def run_to_changelog(updates: DataFrame, sink_dir: str, checkpoint_dir: str, nam
     query.awaitTermination()
 
 
-def current(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest stored value of every key: one partial aggregate over the change log."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | None:
+    """The batch id of the newest finished snapshot under ``snapshot_dir``, if any."""
+    if not snapshot_dir:
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def current(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str], snapshot_dir: str | None = None) -> DataFrame:
+    """The latest stored value of every key: one partial aggregate over the newest snapshot and later batches."""
     log = spark.read.parquet(sink_dir)
+    upto = _latest_snapshot(spark, snapshot_dir)
+    if upto is not None:
+        snap = spark.read.parquet(f"{snapshot_dir}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("bigint"))
+        log = snap.unionByName(log.filter(F.col(BATCH) > upto).select(*keys, *values, BATCH))
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, sink_dir: str, snapshot_dir: str, keys: list[str], values: list[str]) -> None:
+    """Store the current table as ``snapshot_dir/upto=<last batch>`` unless that snapshot already exists."""
+    last = spark.read.parquet(sink_dir).agg(F.max(BATCH)).first()[0]
+    if last is None or last == _latest_snapshot(spark, snapshot_dir):
+        return
+    current(spark, sink_dir, keys, values, snapshot_dir).write.mode("overwrite").parquet(f"{snapshot_dir}/upto={last}")

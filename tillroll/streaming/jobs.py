@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.balances import running_balance, signed_amount
 from tillroll.sources.sinks import job_root
 from tillroll.sources.tables import declared_schema
-from tillroll.streaming.changelog import current, run_to_changelog
+from tillroll.streaming.changelog import compact, current, run_to_changelog
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, glob: str | None, files_per_batch: int) -> DataFrame:
@@ -41,7 +41,8 @@ def order_volume_stream(
         .agg(F.count(F.lit(1)).alias("pizza_count"))
     )
     run_to_changelog(counts, f"{work_dir}/changes", f"{work_dir}/checkpoint", "order_volume")
-    return current(spark, f"{work_dir}/changes", ["hour_start"], ["pizza_count"])
+    compact(spark, f"{work_dir}/changes", f"{work_dir}/snapshots", ["hour_start"], ["pizza_count"])
+    return current(spark, f"{work_dir}/changes", ["hour_start"], ["pizza_count"], f"{work_dir}/snapshots")
 
 
 def ledger_balance_stream(
@@ -58,7 +59,9 @@ def ledger_balance_stream(
         F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).cast("bigint").alias("net_transaction")
     )
     run_to_changelog(net, f"{work_dir}/changes", f"{work_dir}/checkpoint", "ledger_balance")
-    latest = current(spark, f"{work_dir}/changes", ["customer_id", "txn_month"], ["net_transaction"])
+    keys = ["customer_id", "txn_month"]
+    compact(spark, f"{work_dir}/changes", f"{work_dir}/snapshots", keys, ["net_transaction"])
+    latest = current(spark, f"{work_dir}/changes", keys, ["net_transaction"], f"{work_dir}/snapshots")
     out = running_balance(latest, "customer_id", "txn_month", "net_transaction")
     return out.select("customer_id", "txn_month", "net_transaction", F.col("closing_balance").cast("bigint"))
 
