@@ -12,13 +12,14 @@ import base64
 import heapq
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 # Classes of characters as the automaton reads them. White space is told apart by what follows it.
 LETTER, NUMBER, MARK, QUOTE_1, QUOTE_2, BLANKS, JOINER, LONE_BLANK, START = range(9)
@@ -299,24 +300,45 @@ def text_slices(texts: list[str], limit: int = 4_000_000) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
-def encode_documents(
-    docs: DataFrame, each: Callable[[ByteBPE, np.ndarray, np.ndarray], list[pa.Array]], names: str, vocabulary: str | None = None
-) -> DataFrame:
-    """(doc_id, *names) per row of ``docs``, with ``each(encoder, ids, offsets)`` giving the other columns.
+def shared_tokens(spark: SparkSession, vocabulary: str | None = None) -> Broadcast[list[bytes]]:
+    """The vocabulary, read where the job is submitted and sent to the tasks; a file of about a megabyte.
 
-    ``names`` is a schema string. The vocabulary file (``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``
-    unless given) is read where the job is submitted and sent to the tasks. NULL texts count as empty; texts
-    are encoded whole; columns other than ``doc_id`` and ``text`` are not read.
+    ``vocabulary`` is a path; unless given, ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``.
     """
-    tokens = load_tokens(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    return spark.sparkContext.broadcast(load_tokens(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+
+
+def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, ids) per row of ``docs``, the ids as little-endian unsigned 32-bit integers in one binary value.
+
+    NULL texts count as empty and give no ids. Texts are encoded whole, as ordinary text: the name of a special
+    token in a text is not one. Columns other than ``doc_id`` and ``text`` are not read.
+    """
+    tokens = shared_tokens(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
+        encoder = worker_encoder(tokens.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for s, e in text_slices(texts):
-                columns = [batch.column(0)[s:e], *each(encoder, *encoder.encode(texts[s:e]))]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in f"doc_id long, {names}".split(", ")])
+                ids, offsets = encoder.encode(texts[s:e])
+                raw, at = ids.tobytes(), (4 * offsets).tolist()
+                each = pa.array([raw[a:b] for a, b in zip(at, at[1:], strict=False)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[s:e], each], ["doc_id", "ids"])
+
+    return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, "doc_id long, ids binary")
+
+
+def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, ids, decoded) per row of (doc_id, ids): the bytes that the ids stand for."""
+    tokens = shared_tokens(encoded.sparkSession, vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = worker_encoder(tokens.value)
+        for batch in batches:
+            ids = [np.frombuffer(x or b"", "<u4") for x in batch.column(1).to_pylist()]
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
+            decoded = decoder.decode(np.concatenate([*ids, np.empty(0, "<u4")]), offsets)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, f"doc_id long, {names}")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")

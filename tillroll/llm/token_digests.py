@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm.byte_bpe import ByteBPE, encode_documents
+from tillroll.llm.byte_bpe import decode_documents, encode_documents
 from tillroll.llm.common import read
 
 
-def _digests(encoder: ByteBPE, ids: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    raw, at = ids.tobytes(), (4 * offsets).tolist()
-    return [
-        pa.array(np.diff(offsets)),
-        pa.array([hashlib.sha256(raw[s:e]).hexdigest() for s, e in zip(at, at[1:], strict=False)]),
-        pa.array([hashlib.sha256(d).hexdigest() for d in encoder.decode(ids, offsets)]),
-    ]
-
-
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) per row of ``docs``.
 
     Ids are hashed as little-endian unsigned 32-bit integers. ``decoded_sha256`` equals the SHA-256 of the
     text's UTF-8 bytes exactly when the round trip lost nothing.
     """
-    return encode_documents(docs, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", vocabulary)
+    both = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return both.select("doc_id", tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
