@@ -61,7 +61,7 @@ def robust_prune(points: np.ndarray, vertices: np.ndarray, candidates: np.ndarra
     """
     candidates = np.sort(np.where(candidates == vertices[:, None], -1, candidates), axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-    there = points[candidates]
+    there = points[candidates].astype(float)
     own = np.where(candidates >= 0, ((there - points[vertices][:, None]) ** 2).sum(2), np.inf)
     squares = (there**2).sum(2)
     between = squares[:, :, None] + squares[:, None, :] - 2 * there @ there.transpose(0, 2, 1)
@@ -109,7 +109,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_by_inner_product(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, *, shard_rows: int = 5000, block_rows: int = 2000, beam: int = 64
+    vectors: DataFrame, queries: DataFrame, k: int = 20, *, shard_rows: int = 5000, block_rows: int = 2000, beam: int = 128
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` with the largest inner products per query.
 
