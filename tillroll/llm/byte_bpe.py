@@ -133,7 +133,7 @@ def piece_starts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 class ByteBPE:
     """Encoder and decoder for one vocabulary, given as the list of token bytes in rank order."""
 
-    def __init__(self, tokens: list[bytes], max_cached: int = 600_000):
+    def __init__(self, tokens: list[bytes], max_cached: int = 300_000):
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.blob = np.frombuffer(b"".join(tokens), np.uint8)
         self.widths = np.fromiter(map(len, tokens), np.int64, len(tokens))
@@ -152,7 +152,7 @@ class ByteBPE:
         """Tables from hashed pair to merged token; pairs that collide in one table go to the next."""
         keys = np.array([a * self.none + b for a, b in self.pairs], np.uint64)
         merged = np.fromiter(self.pairs.values(), np.int64, len(self.pairs))
-        tables, bits = [], 21
+        tables, bits = [], 20
         while len(keys):
             slots = self._slots(keys, bits)
             table_keys, table_values = np.full(1 << bits, -1, np.int64).view(np.uint64), np.full(1 << bits, self.none, np.int64)
@@ -288,7 +288,7 @@ def worker_encoder(tokens: list[bytes]) -> ByteBPE:
     return _WORKER[key]
 
 
-def text_slices(texts: list[str], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``limit`` characters in all, at least one text each."""
     first = size = 0
     for i, t in enumerate(texts):

@@ -194,7 +194,7 @@ def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
     return Spelling(seated["cell"].to_numpy(np.int64), seated["n"].to_numpy(np.int64))
 
 
-def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 4_000_000, restaurants: int = 40_000) -> DataFrame:
+def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2_000_000, restaurants: int = 40_000) -> DataFrame:
     """Per row of ``docs``: counts of its tokens and log10 probabilities of its text.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score. Tokens are the words, A-Z in
