@@ -3,12 +3,10 @@
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.balances import running_balance
 from tillroll.operators.gaps import missing_numbers
-from tillroll.operators.joins import salted_join, sized_broadcast
 from tillroll.operators.ranking import first_by, keep_top_ties
 from tillroll.operators.shares import share_of_total
 
@@ -17,35 +15,6 @@ def _rows(df, cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.fixture(scope="module")
-def skewed(spark):
-    """A big side where key 0 holds 40% of rows, some keys have no partner, and NULL keys occur."""
-    big = spark.range(0, 20_000).select(
-        F.when(F.col("id") < 8_000, F.lit(0)).when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.col("id") % 60).alias("k"),
-        F.col("id").alias("v"),
-    )
-    small = spark.range(0, 150).select((F.col("id") % 50).alias("k"), F.col("id").alias("w"))
-    small = small.union(spark.createDataFrame([(None, 999)], "k bigint, w bigint"))
-    return big, small
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(spark, skewed, how):
-    big, small = skewed
-    # key 0 has 8,000 rows, over the hot threshold of max(100, 5% of 20,000), so it is split eight ways
-    salted = salted_join(big, small, ["k"], how, hot_share=0.05, min_hot_rows=100, max_salts=8)
-    cols = ["k", "v", "w"]
-    assert _rows(salted, cols) == _rows(big.join(small, ["k"], how), cols)
-
-
-def test_sized_broadcast_checks_the_row_count(spark):
-    df = spark.range(0, 10)
-    assert sized_broadcast(df, 5) is df
-    hinted = sized_broadcast(df, 10)
-    assert hinted is not df
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_first_by_breaks_ties_and_puts_nulls_last(spark):
     d = dt.date
     # made-up purchases: diner a ties on its first day, diner b has a NULL date, diner c only NULL products

@@ -120,3 +120,9 @@ def test_stream_jobs_keep_each_source_apart(spark, small_dir, table_dir):
     ST.order_volume_stream_job(spark, table_dir).collect()
     again = {r.hour_start: r.pizza_count for r in ST.order_volume_stream_job(spark, small_dir).collect()}
     assert first == again
+
+
+def test_order_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/customer_orders.parquet").repartition(3).write.parquet(f"{tmp_path}/customer_orders.parquet")
+    whole = ST.order_volume_stream_job(spark, small_dir).collect()
+    assert sorted(ST.order_volume_stream_job(spark, str(tmp_path)).collect()) == sorted(whole)

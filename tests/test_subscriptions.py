@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same, duckdb_rows
@@ -72,3 +74,9 @@ def test_approximate_count_meets_its_bound_and_repeats(spark):
     again = S.customer_count_approx(ids.repartition(13)).first()[0]
     assert first == again
     assert abs(first - 250_000) <= 0.02 * 250_000
+
+
+def test_churn_counts_are_zero_when_customers_have_only_a_trial(spark):
+    rows = [(1, 0, dt.date(2020, 1, 1)), (2, 0, dt.date(2020, 1, 2))]
+    subs = spark.createDataFrame(rows, "customer_id bigint, plan_id int, start_date date")
+    assert tuple(S.churn_after_trial(subs).first()) == (0, 0)

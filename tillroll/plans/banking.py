@@ -5,8 +5,8 @@ every per-customer measure is first reduced to one row per customer and
 month, or per customer and day, by partial aggregation that combines
 map-side; windows then run over those bounded rows. Averages of consecutive
 gaps telescope to ``(last start - first start) / (rows - 1)`` per customer and
-need no window at all. Joins of the ledger with allocations salt hot
-customers (:func:`~tillroll.operators.joins.salted_join`).
+need no window at all. Joins of the ledger with allocations leave hot
+customers to adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from tillroll.functions.numeric import round_ratio, truncated_percent
 from tillroll.functions.sql import REGIONS_SQL, round_ratio_sql, truncated_percent_sql
 from tillroll.functions.text import lookup
 from tillroll.operators.balances import running_balance, signed_amount
-from tillroll.operators.joins import salted_join
-from tillroll.plans.jobs import tables_job
+from tillroll.plans.jobs import stored_job, tables_job
 from tillroll.sources.fixed import REGIONS
 
 PERCENTILES = [0.5, 0.8, 0.95]
@@ -39,15 +38,15 @@ def node_transactions(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every ledger entry paired with every allocation of its customer, dates ignored.
 
     The output of a customer is entries x allocations, so a hot customer is
-    salted across tasks.
+    split across tasks by adaptive skew handling.
     """
-    pairs = salted_join(transactions.select("customer_id", "txn_date", "txn_type", "txn_amount"), nodes, ["customer_id"])
+    pairs = transactions.select("customer_id", "txn_date", "txn_type", "txn_amount").join(nodes, ["customer_id"])
     return pairs.select("customer_id", "txn_date", "txn_type", "txn_amount", "region_id", "node_id", "start_date", "end_date")
 
 
 def region_transactions(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
     """The entry-allocation pairs of :func:`node_transactions` over known regions, with the region name."""
-    pairs = salted_join(transactions.select("customer_id", "txn_date", "txn_type", "txn_amount"), region_nodes(nodes), ["customer_id"])
+    pairs = transactions.select("customer_id", "txn_date", "txn_type", "txn_amount").join(region_nodes(nodes), ["customer_id"])
     return pairs.select("customer_id", "txn_date", "txn_type", "txn_amount", "region_id", "region_name", "node_id", "start_date", "end_date")
 
 
@@ -68,7 +67,7 @@ def active_node_transactions(transactions: DataFrame, nodes: DataFrame) -> DataF
     entries = transactions.filter(F.col("txn_date").isNotNull()).select(
         "customer_id", "txn_date", "txn_type", "txn_amount", F.trunc("txn_date", "month").alias("_month")
     )
-    pairs = salted_join(entries, live, ["customer_id", "_month"])
+    pairs = entries.join(live, ["customer_id", "_month"])
     pairs = pairs.filter(F.col("txn_date").between(F.col("start_date"), F.col("end_date")))
     return pairs.select("customer_id", "txn_date", "txn_type", "txn_amount", "region_id", "node_id", "start_date", "end_date")
 
@@ -277,7 +276,7 @@ reallocation_percentiles_approx_job = tables_job(reallocation_percentiles_approx
 type_totals_job = tables_job(type_totals, "customer_transactions")
 deposit_averages_job = tables_job(deposit_averages, "customer_transactions")
 active_customers_job = tables_job(active_customers, "customer_transactions")
-closing_balance_job = tables_job(closing_balance, "customer_transactions")
+closing_balance_job = stored_job(closing_balance, "ledger_closing_balance", "customer_transactions")
 balance_growth_job = tables_job(balance_growth, "customer_transactions")
 balance_growth_abs_job = tables_job(balance_growth_abs, "customer_transactions")
 monthly_balance_filled_job = tables_job(monthly_balance_filled, "customer_transactions")

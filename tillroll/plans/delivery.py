@@ -19,7 +19,7 @@ from tillroll.functions.numeric import round_ratio, truncated_div, truncated_per
 from tillroll.functions.sql import missing_sql, round_ratio_sql, truncated_percent_sql
 from tillroll.functions.text import first_decimal, first_int, lower_trimmed, parse_id_list, parse_timestamp_ntz
 from tillroll.operators.shares import share_of_total
-from tillroll.plans.jobs import tables_job
+from tillroll.plans.jobs import stored_job, tables_job
 
 SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 # Exact per-pair speeds are kept as integers scaled by this factor before averaging.
@@ -270,8 +270,8 @@ def rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFra
     )
 
 
-clean_customer_orders_job = tables_job(clean_customer_orders, "customer_orders")
-clean_runner_orders_job = tables_job(clean_runner_orders, "runner_orders")
+clean_customer_orders_job = stored_job(clean_customer_orders, "clean_customer_orders", "customer_orders")
+clean_runner_orders_job = stored_job(clean_runner_orders, "clean_runner_orders", "runner_orders")
 order_deliveries_job = tables_job(order_deliveries, "customer_orders", "runner_orders")
 item_count_job = tables_job(item_count, "customer_orders")
 unique_count_job = tables_job(unique_count, "customer_orders")

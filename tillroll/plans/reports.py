@@ -74,6 +74,7 @@ def delivery_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
         "recipe_top_exclusion": R.top_exclusion(co, toppings),
         "recipe_order_labels": R.order_labels(co, recipes, toppings),
         "recipe_order_ingredients": R.order_ingredients(co, recipes, toppings),
+        "recipe_line_ingredients": R.line_ingredients(co, recipes, toppings),
         "recipe_ingredient_usage": R.ingredient_usage(co, ro, recipes, toppings),
         "pricing_revenue": R.revenue(co, ro, recipes),
         "pricing_revenue_with_extras": R.revenue_with_extras(co, ro, recipes, toppings),
@@ -212,6 +213,7 @@ DELIVERY_REPORT_SQL = _counts_sql({
     "recipe_top_exclusion": R.TOP_EXCLUSION_SQL,
     "recipe_order_labels": R.ORDER_LABELS_SQL,
     "recipe_order_ingredients": R.ORDER_INGREDIENTS_SQL,
+    "recipe_line_ingredients": "SELECT order_id FROM customer_orders JOIN (SELECT DISTINCT pizza_id FROM pizza_recipes) USING (pizza_id)",
     "recipe_ingredient_usage": R.INGREDIENT_USAGE_SQL,
     "pricing_revenue": R.REVENUE_SQL,
     "pricing_revenue_with_extras": R.REVENUE_WITH_EXTRAS_SQL,

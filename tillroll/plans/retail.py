@@ -19,7 +19,7 @@ from tillroll.functions.sql import round_ratio_sql
 from tillroll.functions.text import missing_to_null
 from tillroll.operators.gaps import missing_numbers
 from tillroll.operators.shares import share_of_total
-from tillroll.plans.jobs import tables_job
+from tillroll.plans.jobs import stored_job, tables_job
 
 UNKNOWN = "unknown"
 # Segment decoding: last character gives the age band, first the demographic.
@@ -217,7 +217,7 @@ def _from_raw(fn):
     return run
 
 
-clean_weekly_sales_job = tables_job(clean_weekly_sales, "weekly_sales")
+clean_weekly_sales_job = stored_job(clean_weekly_sales, "clean_weekly_sales", "weekly_sales", partition_by="calendar_year")
 weekday_job = tables_job(_from_raw(weekday), "weekly_sales")
 missing_weeks_52_job = tables_job(_from_raw(missing_weeks_52), "weekly_sales")
 missing_weeks_53_job = tables_job(_from_raw(missing_weeks_53), "weekly_sales")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import round_ratio, truncated_percent
 from tillroll.functions.sql import PLANS_SQL, round_ratio_sql, truncated_percent_sql
 from tillroll.functions.text import lookup
-from tillroll.operators.joins import sized_broadcast
 from tillroll.plans.jobs import tables_job
 from tillroll.sources.fixed import PLAN_NAMES, PLAN_PRICES, PLANS
 
@@ -74,7 +73,7 @@ def customer_journey(subs: DataFrame, ids: list[int] | None = None) -> DataFrame
         chosen = subs.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct().orderBy("customer_id").limit(JOURNEY_SIZE)
         chosen = F.broadcast(chosen)
     else:
-        chosen = sized_broadcast(subs.sparkSession.createDataFrame([(int(i),) for i in ids], "customer_id bigint"))
+        chosen = subs.sparkSession.createDataFrame([(int(i),) for i in ids], "customer_id bigint")
     rows = plan_details(subs).join(chosen, "customer_id", "left_semi")
     return rows.orderBy("customer_id", F.col("start_date").asc_nulls_last(), "plan_id")
 
@@ -125,8 +124,8 @@ def churn_after_trial(subs: DataFrame) -> DataFrame:
     h = _distinct_history(subs)
     w = Window.partitionBy("customer_id").orderBy(*_history_order())
     flagged = h.withColumn("_churned", (F.col("plan_id") == TRIAL) & (F.lead("plan_id").over(w) == CHURN))
-    per = flagged.groupBy("customer_id").agg(F.max(F.col("_churned").cast("int")).alias("c"))
-    stats = per.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("all"))
+    per = flagged.groupBy("customer_id").agg(F.max(F.coalesce(F.col("_churned"), F.lit(False)).cast("int")).alias("c"))
+    stats = per.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("all"))
     return stats.select(
         F.col("n").cast("bigint").alias("churn_after_trial"),
         round_ratio(F.col("n") * 100, F.col("all"), 0, "bigint").alias("churn_after_trial_pct"),

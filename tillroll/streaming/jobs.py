@@ -1,6 +1,6 @@
 """Streaming jobs over order lines and ledger entries read from a landing folder.
 
-Files in the folder are read in arrival order, ``files_per_batch`` at a time.
+Files are read in arrival order, all that have arrived at once unless ``files_per_batch`` limits a batch.
 No watermark is set: a row may arrive after rows of later periods and must
 still change its own period, so the aggregation state keeps every key (hours
 of order volume, customer-months of the ledger), which is bounded by the
@@ -20,21 +20,21 @@ from tillroll.sources.tables import declared_schema
 from tillroll.streaming.changelog import compact, current, run_to_changelog
 
 
-def _stream(spark: SparkSession, source_dir: str, table: str, glob: str | None, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(declared_schema(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)
 
 
 def order_volume_stream(
-    spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pizzas per clock hour from streamed order lines; late lines count in their own hour.
 
     Returns the current counts after every available file has been read.
     """
-    lines = _stream(spark, source_dir, "customer_orders", glob, files_per_batch)
+    lines = _stream(spark, source_dir, "customer_orders", files_per_batch)
     counts = (
         lines.filter(F.col("order_time").isNotNull())
         .groupBy(F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz").alias("hour_start"))
@@ -46,7 +46,7 @@ def order_volume_stream(
 
 
 def ledger_balance_stream(
-    spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Monthly net movement per customer kept current from a streamed ledger, with closing balances.
 
@@ -54,7 +54,7 @@ def ledger_balance_stream(
     updates its month, and the running balance, recomputed over at most
     thirteen rows per customer when read, moves every later month with it.
     """
-    entries = _stream(spark, source_dir, "customer_transactions", glob, files_per_batch)
+    entries = _stream(spark, source_dir, "customer_transactions", files_per_batch)
     net = entries.groupBy("customer_id", F.month("txn_date").alias("txn_month")).agg(
         F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).cast("bigint").alias("net_transaction")
     )
@@ -76,16 +76,21 @@ def _work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     return f"{job_root(spark, job)}/{digest}"
 
 
+def _table_files(tables_dir: str, table: str) -> str:
+    """A table's path as a pattern, which a stream accepts for one file as well as for a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def order_volume_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the order-line file of ``tables_dir`` with state under the session's shared folder."""
+    """Stream the order lines of ``tables_dir`` with state under the session's shared folder."""
     work = _work_dir(spark, "order_volume_stream", tables_dir)
-    return order_volume_stream(spark, tables_dir, work, glob="customer_orders.parquet")
+    return order_volume_stream(spark, _table_files(tables_dir, "customer_orders"), work)
 
 
 def ledger_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the ledger file of ``tables_dir`` with state under the session's shared folder."""
+    """Stream the ledger of ``tables_dir`` with state under the session's shared folder."""
     work = _work_dir(spark, "ledger_balance_stream", tables_dir)
-    return ledger_balance_stream(spark, tables_dir, work, glob="customer_transactions.parquet")
+    return ledger_balance_stream(spark, _table_files(tables_dir, "customer_transactions"), work)
 
 
 # DuckDB statements stating what the streams hold once every file has been read.
