@@ -133,7 +133,7 @@ def piece_starts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 class ByteBPE:
     """Encoder and decoder for one vocabulary, given as the list of token bytes in rank order."""
 
-    def __init__(self, tokens: list[bytes], max_cached: int = 300_000):
+    def __init__(self, tokens: list[bytes], max_cached: int = 150_000):
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.blob = np.frombuffer(b"".join(tokens), np.uint8)
         self.widths = np.fromiter(map(len, tokens), np.int64, len(tokens))

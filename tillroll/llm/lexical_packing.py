@@ -1,6 +1,6 @@
 """Pack documents into fixed windows of tokens, next to documents that use the same vocabulary.
 
-Documents are read in shards of about two million characters. Each shard has a BM25 inverted index; the document
+Documents are read in shards of about a million characters. Each shard has a BM25 inverted index; the document
 that opens a window is its query, and the best neighbours not yet used fill the rest of the window. A document
 that does not fit is cut and its rest opens the next window, so windows are full.
 """
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, window: int = 2048, vocabulary: str | None =
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for s, e in text_slices(texts, 2_000_000):
+            for s, e in text_slices(texts, 1_000_000):
                 ids, offsets = encoder.encode(texts[s:e])
                 index = LexicalIndex(ids, offsets)
                 ids = np.insert(ids, offsets[1:], END_OF_DOCUMENT)

@@ -26,7 +26,7 @@ from tillroll.llm.deep_shallow import deep_shallow_sort
 
 GRAM = 200
 # Texts are hashed in parts of this many bytes, which bounds a task's memory whatever a text's length.
-PART = 500_000
+PART = 200_000
 
 
 @cache
