@@ -113,3 +113,12 @@ def test_allocation_options_by_hand(spark):
     df = spark.createDataFrame(rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
     got = {(r.month_start, r.allocation_option): (r.data_required, r.customers) for r in B.data_allocation_options(df).collect()}
     assert got == _allocation_by_hand(rows)
+
+
+def test_long_averages_reach_back_over_many_months(spark):
+    # Made-up ledger: one deposit held for a year.
+    df = spark.sql("SELECT 1L AS customer_id, d AS txn_date, 'deposit' AS txn_type, if(d = date'2020-01-01', 100, 0) AS txn_amount "
+                   "FROM VALUES (date'2020-01-01'), (date'2020-12-31') AS t(d)")
+    rows = B.data_allocation_options(df, average_days=150).filter("allocation_option like 'average%'").collect()
+    got = {r.month_start.month: float(r.data_required) for r in rows}
+    assert got[2] == round(100 * 31 / 150, 2) and all(got[m] == 100 for m in range(6, 13))

@@ -4,6 +4,8 @@ from tests.compare import assert_same
 from tillroll.plans import delivery as D
 
 CASES = [
+    (D.speed_by_week_job, D.SPEED_BY_WEEK_SQL),
+    (D.prep_by_size_job, D.PREP_BY_SIZE_SQL),
     (D.clean_customer_orders_job, D.CLEAN_CUSTOMER_ORDERS_SQL),
     (D.clean_runner_orders_job, D.CLEAN_RUNNER_ORDERS_SQL),
     (D.order_deliveries_job, D.ORDER_DELIVERIES_SQL),

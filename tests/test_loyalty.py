@@ -4,6 +4,7 @@ from tests.compare import assert_same
 from tillroll.plans import loyalty as L
 
 CASES = [
+    (L.membership_effect_job, L.MEMBERSHIP_EFFECT_SQL),
     (L.total_spend_job, L.TOTAL_SPEND_SQL),
     (L.visit_days_job, L.VISIT_DAYS_SQL),
     (L.first_item_job, L.FIRST_ITEM_SQL),

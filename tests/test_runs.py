@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_same
 from tillroll.plans import banking as B
+from tillroll.plans import recipes as R
 from tillroll.plans import reports as P
 from tillroll.plans import retail as RT
 from tillroll.sources import loads
@@ -18,7 +19,6 @@ from tillroll.streaming import jobs as ST
 
 CASES = [
     (P.loyalty_report_job, P.LOYALTY_REPORT_SQL),
-    (P.delivery_report_job, P.DELIVERY_REPORT_SQL),
     (P.subscription_report_job, P.SUBSCRIPTION_REPORT_SQL),
     (P.bank_report_job, P.BANK_REPORT_SQL),
     (P.retail_report_job, P.RETAIL_REPORT_SQL),
@@ -126,3 +126,30 @@ def test_order_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/customer_orders.parquet").repartition(3).write.parquet(f"{tmp_path}/customer_orders.parquet")
     whole = ST.order_volume_stream_job(spark, small_dir).collect()
     assert sorted(ST.order_volume_stream_job(spark, str(tmp_path)).collect()) == sorted(whole)
+
+
+def test_delivery_report_stores_whole_answers(spark, small_dir):
+    rows = {r.query: r.rows for r in P.delivery_report_job(spark, small_dir).collect()}
+    jobs = {
+        "recipe_standard_ingredients": R.standard_ingredients_job, "recipe_top_extra": R.top_extra_job,
+        "recipe_top_exclusion": R.top_exclusion_job, "recipe_order_labels": R.order_labels_job,
+        "recipe_order_ingredients": R.order_ingredients_job, "recipe_line_ingredients": R.line_ingredients_job,
+        "recipe_ingredient_usage": R.ingredient_usage_job, "pricing_revenue": R.revenue_job,
+        "pricing_revenue_with_extras": R.revenue_with_extras_job, "pricing_delivery_report": R.delivery_report_job,
+        "pricing_net_profit": R.net_profit_job,
+    }
+    assert {n: job(spark, small_dir).count() for n, job in jobs.items()} == {n: k for n, k in rows.items() if n.startswith(("recipe", "pricing"))}
+
+
+@pytest.mark.parametrize("second", [{"runner_id": [2]}, {"runner_id": [2], "registered": [None]}, {"runner_id": ["2"], "registration_date": [None]}])
+def test_load_checks_every_part_file(spark, tmp_path, second):
+    import datetime as dt
+
+    # A made-up table of two part files, the second of which lacks, renames or retypes a column.
+    folder = tmp_path / "runners.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"runner_id": [1], "registration_date": [dt.date(2021, 1, 1)]}), folder / "part-0.parquet")
+    pq.write_table(pa.table({k: pa.array(v, pa.date32()) if v == [None] else pa.array(v) for k, v in second.items()}), folder / "part-1.parquet")
+    with pytest.raises(SchemaMismatch, match="runners"):
+        loads.load_raw_tables(spark, str(tmp_path), str(tmp_path / "out"), ["runners"])
+    assert not (tmp_path / "out").exists()

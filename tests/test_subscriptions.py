@@ -6,6 +6,8 @@ from tests.compare import assert_same, duckdb_rows
 from tillroll.plans import subscriptions as S
 
 CASES = [
+    (S.trial_funnel_job, S.TRIAL_FUNNEL_SQL),
+    (S.cohort_retention_job, S.COHORT_RETENTION_SQL),
     (S.plan_details_job, S.PLAN_DETAILS_SQL),
     (S.trial_starts_job, S.TRIAL_STARTS_SQL),
     (S.customer_journey_job, S.CUSTOMER_JOURNEY_SQL),

@@ -441,7 +441,9 @@ def data_allocation_options(transactions: DataFrame, average_days: int = AVERAGE
     eom = pieces.groupBy("customer_id", "month").agg(F.max_by("bal", "start").alias("v")).select(
         F.add_months("month", 1).alias("month_start"), F.lit(ALLOCATION_OPTIONS[0]).alias("allocation_option"), F.col("v").alias("units"), F.lit(1).alias("per")
     )
-    spread = pieces.withColumn("target", F.explode(F.array(F.add_months("month", 1), F.add_months("month", 2))))
+    following = F.add_months("month", 1)
+    last_reached = F.greatest(following, F.date_add("hi", average_days - 1))
+    spread = pieces.withColumn("target", F.explode(F.sequence(following, last_reached, F.expr("INTERVAL 1 MONTH"))))
     overlap = F.greatest(F.lit(0), F.datediff(F.least("hi", "target"), F.greatest("lo", F.date_sub("target", average_days))))
     avg = spread.groupBy("customer_id", "target").agg(F.sum(F.col("bal") * overlap).alias("v")).select(
         F.col("target").alias("month_start"), F.lit(ALLOCATION_OPTIONS[1]).alias("allocation_option"), F.col("v").alias("units"),

@@ -247,6 +247,28 @@ def success_rate(runner_orders: DataFrame, truncate: bool = True) -> DataFrame:
     return agg.withColumn("delivery_percentage", pct)
 
 
+def speed_by_week(runners: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Mean delivery speed per runner and week since registration, to see whether couriers speed up with experience.
+
+    Every delivery weighs the same; pickups before registration fall in negative weeks.
+    """
+    since = runners.groupBy("runner_id").agg(F.min("registration_date").alias("since")).filter("since is not null")
+    done = delivered(clean_runner_orders(runner_orders)).distinct().filter("pickup_time is not null and distance is not null and duration > 0")
+    week = F.floor(F.datediff("pickup_time", "since") / 7).cast("int")
+    return done.join(since, "runner_id").groupBy("runner_id", week.alias("service_week")).agg(
+        F.count("*").alias("deliveries"), F.avg(60 * F.col("distance").cast("double") / F.col("duration")).alias("avg_speed")
+    )
+
+
+def prep_by_size(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Mean preparation time by pizzas per order, each order weighted once, to see whether large orders take longer."""
+    placed = orders.groupBy("order_id").agg(F.min("order_time").alias("placed"), F.count("pizza_id").alias("pizza_count"))
+    picked = clean_runner_orders(runner_orders).groupBy("order_id").agg(F.min("pickup_time").alias("picked"))
+    both = placed.filter("placed is not null").join(picked.filter("picked is not null"), "order_id")
+    minutes = seconds_between(F.col("placed"), F.col("picked")) / 60
+    return both.groupBy("pizza_count").agg(F.count("*").alias("orders"), F.avg(minutes).alias("avg_prep_minutes"))
+
+
 def rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per runner, how the ratings of their orders spread over 1-5, to check the ratings feed.
 
@@ -292,6 +314,8 @@ customer_distance_job = tables_job(customer_distance, "customer_orders", "runner
 duration_range_job = tables_job(duration_range, "customer_orders", "runner_orders")
 speed_job = tables_job(speed, "customer_orders", "runner_orders")
 success_rate_job = tables_job(success_rate, "runner_orders")
+speed_by_week_job = tables_job(speed_by_week, "runners", "runner_orders")
+prep_by_size_job = tables_job(prep_by_size, "customer_orders", "runner_orders")
 rating_distribution_job = tables_job(rating_distribution, "runner_orders", "runner_ratings")
 weekday_hour_volume_job = tables_job(weekday_hour_volume, "customer_orders")
 
@@ -405,3 +429,16 @@ WEEKDAY_HOUR_VOLUME_SQL = f"""WITH g AS (SELECT dayname(order_time) AS day_name,
                          COUNT(order_id) AS order_count FROM customer_orders GROUP BY 1, 2)
 SELECT day_name, pizza_hour, CAST(order_count AS BIGINT) AS order_count,
        {round_ratio_sql('order_count * 100', '(SELECT SUM(order_count) FROM g)', 2, 'DECIMAL(5,2)')} AS volume_pct FROM g"""
+
+SPEED_BY_WEEK_SQL = f"""WITH {CLEAN_RUNNERS_CTE},
+d AS (SELECT DISTINCT * FROM ro WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND distance IS NOT NULL AND duration > 0),
+s AS (SELECT runner_id, MIN(registration_date) AS since FROM runners GROUP BY 1)
+SELECT runner_id, CAST(floor(date_diff('day', since, CAST(pickup_time AS DATE)) / 7.0) AS INTEGER) AS service_week,
+       COUNT(*) AS deliveries, AVG(60.0 * CAST(distance AS DOUBLE) / duration) AS avg_speed
+FROM d JOIN s USING (runner_id) WHERE since IS NOT NULL GROUP BY 1, 2"""
+
+PREP_BY_SIZE_SQL = f"""WITH {CLEAN_RUNNERS_CTE},
+each AS (SELECT o.order_id, o.n, date_diff('second', o.t, MIN(ro.pickup_time)) / 60.0 AS minutes
+         FROM (SELECT order_id, COUNT(pizza_id) AS n, MIN(CAST(order_time AS TIMESTAMP)) AS t FROM customer_orders GROUP BY 1) o
+         JOIN ro ON o.order_id = ro.order_id WHERE ro.pickup_time IS NOT NULL AND o.t IS NOT NULL GROUP BY o.order_id, o.n, o.t)
+SELECT n AS pizza_count, COUNT(*) AS orders, AVG(minutes) AS avg_prep_minutes FROM each GROUP BY n"""

@@ -172,6 +172,23 @@ def customer_summary(sales: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def membership_effect(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Monthly visits and spend of members and others, to decide whether the programme pays.
+
+    A purchase is a member's from the diner's earliest join date on. Sales shrink to diner-days before they meet members.
+    """
+    days = _on_menu(sales).filter("order_date is not null").groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("items"), F.sum("price").alias("spend")
+    )
+    joined = members.groupBy("customer_id").agg(F.min("join_date").alias("since"))
+    is_member = F.coalesce(F.col("order_date") >= F.col("since"), F.lit(False))
+    return days.join(joined, "customer_id", "left").groupBy(F.trunc("order_date", "month").alias("month_start"), is_member.alias("is_member")).agg(
+        F.count_distinct("customer_id").alias("diners"), F.count("*").alias("visits"), F.sum("items").alias("items"),
+        F.sum("spend").cast("bigint").alias("spend"), (F.sum("spend").cast("double") / F.count("*")).alias("spend_per_visit"),
+    )
+
+
+membership_effect_job = tables_job(membership_effect, "diner_sales", "members")
 total_spend_job = tables_job(total_spend, "diner_sales")
 visit_days_job = tables_job(visit_days, "diner_sales")
 first_item_job = tables_job(first_item, "diner_sales")
@@ -302,3 +319,12 @@ LEFT JOIN days dy ON d.customer_id = dy.customer_id
 LEFT JOIN firsts f ON d.customer_id = f.customer_id
 LEFT JOIN joined j ON d.customer_id = j.customer_id
 """
+
+MEMBERSHIP_EFFECT_SQL = """WITH p AS (
+  SELECT s.customer_id, s.order_date, CASE product_id WHEN 1 THEN 10 WHEN 2 THEN 15 ELSE 12 END AS price,
+         EXISTS (SELECT 1 FROM members m WHERE m.customer_id = s.customer_id AND m.join_date <= s.order_date) AS is_member
+  FROM diner_sales s WHERE product_id IN (1, 2, 3) AND order_date IS NOT NULL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, is_member, COUNT(DISTINCT customer_id) AS diners,
+       COUNT(DISTINCT (customer_id, order_date)) AS visits, COUNT(*) AS items, CAST(SUM(price) AS BIGINT) AS spend,
+       SUM(price) / COUNT(DISTINCT (customer_id, order_date)) AS spend_per_visit
+FROM p GROUP BY 1, 2"""

@@ -187,40 +187,6 @@ LOYALTY_REPORT_SQL = _counts_sql({
     "loyalty_promo_points": L.PROMO_POINTS_SQL,
 })
 
-DELIVERY_REPORT_SQL = _counts_sql({
-    "clean_customer_orders": D.CLEAN_CUSTOMER_ORDERS_SQL,
-    "clean_runner_orders": D.CLEAN_RUNNER_ORDERS_SQL,
-    "orders_item_count": D.ITEM_COUNT_SQL,
-    "orders_unique_count": D.UNIQUE_COUNT_SQL,
-    "orders_distinct_count": D.DISTINCT_ORDER_COUNT_SQL,
-    "orders_delivered_by_runner": D.DELIVERED_BY_RUNNER_SQL,
-    "orders_delivered_by_product": D.DELIVERED_BY_PRODUCT_SQL,
-    "orders_product_pivot": D.PRODUCT_PIVOT_SQL,
-    "orders_largest_delivery": D.LARGEST_DELIVERY_SQL,
-    "orders_changed_vs_plain": D.CHANGED_VS_PLAIN_SQL,
-    "orders_both_changes": D.BOTH_CHANGES_SQL,
-    "orders_by_hour": D.BY_HOUR_SQL,
-    "orders_by_weekday": D.BY_WEEKDAY_SQL,
-    "courier_weekly_signups": D.WEEKLY_SIGNUPS_SQL,
-    "courier_pickup_minutes": D.PICKUP_MINUTES_SQL,
-    "courier_prep_time": D.PREP_TIME_SQL,
-    "courier_customer_distance": D.CUSTOMER_DISTANCE_SQL,
-    "courier_duration_range": D.DURATION_RANGE_SQL,
-    "courier_speed": D.SPEED_SQL,
-    "courier_success_rate": D.SUCCESS_RATE_SQL,
-    "recipe_standard_ingredients": R.STANDARD_INGREDIENTS_SQL,
-    "recipe_top_extra": R.TOP_EXTRA_SQL,
-    "recipe_top_exclusion": R.TOP_EXCLUSION_SQL,
-    "recipe_order_labels": R.ORDER_LABELS_SQL,
-    "recipe_order_ingredients": R.ORDER_INGREDIENTS_SQL,
-    "recipe_line_ingredients": "SELECT order_id FROM customer_orders JOIN (SELECT DISTINCT pizza_id FROM pizza_recipes) USING (pizza_id)",
-    "recipe_ingredient_usage": R.INGREDIENT_USAGE_SQL,
-    "pricing_revenue": R.REVENUE_SQL,
-    "pricing_revenue_with_extras": R.REVENUE_WITH_EXTRAS_SQL,
-    "pricing_delivery_report": R.DELIVERY_REPORT_SQL,
-    "pricing_net_profit": R.NET_PROFIT_SQL,
-})
-
 SUBSCRIPTION_REPORT_SQL = _counts_sql({
     "subs_trial_starts": S.TRIAL_STARTS_SQL,
     "subs_customer_journey": S.CUSTOMER_JOURNEY_SQL,

@@ -25,9 +25,7 @@ TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
 REPORT_YEAR = 2020
 SNAPSHOT = dt.date(2020, 12, 31)
 JOURNEY_SIZE = 4
-# Approximate distinct counts below this estimate are replaced by the exact count.
-EXACT_BELOW = 2_000
-# Log2 of the number of buckets of the distinct-count sketch.
+# Log2 of the number of hashes that the distinct-count sketch keeps.
 SKETCH_LG_K = 16
 
 
@@ -83,21 +81,13 @@ def customer_count(subs: DataFrame) -> DataFrame:
     return subs.agg(F.count_distinct("customer_id").alias("customer_count"))
 
 
-def customer_count_approx(subs: DataFrame, lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct customers estimated with an HLL sketch of ``2**lg_k`` buckets; exact for small counts.
+def customer_count_approx(subs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct customers estimated in one pass with a theta sketch of ``2**lg_k`` hashes.
 
-    Each task builds one fixed-size sketch (a binary buffer, so the aggregate
-    stays cheap however many rows a task reads) and the sketches merge by
-    bucket maximum, which gives the same estimate whatever the merge order.
-    With 65,536 buckets the relative standard error is about 0.4%. When the
-    estimate is under ``exact_below`` the exact count is cheap and is
-    returned instead.
+    The sketch keeps the smallest hashes, so it is exact until it is full (about 65,000 customers) and has a
+    standard error of about 0.4% beyond. Each task sends one sketch of bounded size.
     """
-    approx = subs.agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("bigint").alias("customer_count"))
-    estimate = approx.first()["customer_count"]
-    if estimate < exact_below:
-        return customer_count(subs)
-    return approx
+    return subs.agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_k)).cast("bigint").alias("customer_count"))
 
 
 def monthly_trials(subs: DataFrame) -> DataFrame:
@@ -249,6 +239,53 @@ def monthly_revenue(subs: DataFrame) -> DataFrame:
     )
 
 
+def trial_funnel(subs: DataFrame) -> DataFrame:
+    """Plans that each monthly trial cohort, and all customers together, ever reached."""
+    known = F.when(F.col("plan_id").isin(*PLANS), F.col("plan_id"))
+    first_trial = F.min(F.when(F.col("plan_id") == TRIAL, F.col("start_date")))
+    customers = subs.filter("customer_id is not null").groupBy("customer_id").agg(first_trial.alias("first"), F.collect_set(known).alias("plans"))
+    cohorts = F.array(F.coalesce(F.date_format("first", "yyyy-MM"), F.lit("none")), F.lit("all"))
+    reached = [F.struct(F.lit(name).alias("plan_name"), F.count_if(F.array_contains("plans", plan)).alias("customer_count")) for plan, name in PLAN_NAMES.items()]
+    sizes = customers.select(F.explode(cohorts).alias("cohort"), "plans").groupBy("cohort").agg(
+        F.count("*").alias("cohort_size"), F.array(*reached).alias("reached")
+    )
+    pct = 100 * F.col("customer_count") / F.col("cohort_size")
+    return sizes.select("cohort", "cohort_size", F.inline("reached")).filter("customer_count > 0").select(
+        "cohort", "plan_name", "cohort_size", "customer_count", pct.alias("pct")
+    )
+
+
+def cohort_retention(subs: DataFrame) -> DataFrame:
+    """Share of each monthly trial cohort that is subscribed at every later month end.
+
+    A customer's months with a plan start are reduced to the plan in force at their end, which lasts until the next
+    such month; so windows see one row per customer and month.
+    """
+    dated = _known(subs).filter("start_date is not null")
+    last_month = dated.select(F.trunc(F.max("start_date"), "month")).scalar()
+    first_trial = F.min(F.when(F.col("plan_id") == TRIAL, F.trunc("start_date", "month")))
+    months = dated.filter("customer_id is not null").groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(
+        F.max(F.struct("start_date", "plan_id"))["plan_id"].alias("plan_id"), first_trial.alias("trial")
+    )
+    history = Window.partitionBy("customer_id")
+    spells = months.select(
+        F.min("trial").over(history).alias("cohort_month"), "month", "plan_id",
+        F.lead("month").over(history.orderBy("month")).alias("next"), last_month.alias("last"),
+    ).filter("month >= cohort_month")
+    ends = F.coalesce(F.add_months("next", -1), F.col("last"))
+    retained = spells.filter(F.col("plan_id") != CHURN).select(
+        "cohort_month", F.explode(F.sequence("month", ends, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    ).groupBy("cohort_month", "month_start").agg(F.count("*").alias("retained"))
+    sizes = spells.filter("month = cohort_month").groupBy("cohort_month", "last").agg(F.count("*").alias("cohort_size"))
+    grid = sizes.select("cohort_month", "cohort_size", F.explode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    kept = F.coalesce(F.col("retained"), F.lit(0))
+    return grid.join(retained, ["cohort_month", "month_start"], "left").select(
+        "cohort_month", "month_start", "cohort_size", kept.alias("retained"), (100 * kept / F.col("cohort_size")).alias("retained_pct")
+    )
+
+
+trial_funnel_job = tables_job(trial_funnel, "subscriptions")
+cohort_retention_job = tables_job(cohort_retention, "subscriptions")
 plan_details_job = tables_job(plan_details, "subscriptions")
 trial_starts_job = tables_job(trial_starts, "subscriptions")
 customer_journey_job = tables_job(customer_journey, "subscriptions")
@@ -341,3 +378,21 @@ b AS (SELECT p.plan_id, p.stop, CAST(p.start_date + to_months(CAST(k.k * p.perio
 SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month_start, CAST(COUNT(*) AS BIGINT) AS payments,
        CAST(SUM(pl.price) AS DECIMAL(18,2)) AS revenue
 FROM b JOIN plans pl ON b.plan_id = pl.plan_id WHERE bill_date <= stop GROUP BY 1"""
+
+TRIAL_FUNNEL_SQL = """WITH c AS (
+  SELECT customer_id, coalesce(strftime(MIN(start_date) FILTER (WHERE plan_id = 0), '%Y-%m'), 'none') AS cohort
+  FROM subscriptions WHERE customer_id IS NOT NULL GROUP BY 1),
+b AS (SELECT * FROM c UNION ALL SELECT customer_id, 'all' FROM c),
+n AS (SELECT cohort, COUNT(*) AS cohort_size FROM b GROUP BY 1),
+p AS (SELECT * FROM (VALUES (0, 'trial'), (1, 'basic monthly'), (2, 'pro monthly'), (3, 'pro annual'), (4, 'churn')) v(plan_id, plan_name))
+SELECT cohort, plan_name, cohort_size, COUNT(DISTINCT customer_id) AS customer_count, 100.0 * COUNT(DISTINCT customer_id) / cohort_size AS pct
+FROM b JOIN n USING (cohort) JOIN subscriptions USING (customer_id) JOIN p USING (plan_id) GROUP BY 1, 2, 3"""
+
+COHORT_RETENTION_SQL = """WITH s AS (SELECT * FROM subscriptions WHERE plan_id BETWEEN 0 AND 4 AND start_date IS NOT NULL),
+c AS (SELECT customer_id, date_trunc('month', MIN(start_date)) AS cohort_month FROM s WHERE plan_id = 0 AND customer_id IS NOT NULL GROUP BY 1),
+m AS (SELECT c.*, unnest(generate_series(CAST(cohort_month AS TIMESTAMP), (SELECT MAX(start_date) FROM s), INTERVAL 1 MONTH)) AS month_start FROM c),
+l AS (SELECT m.customer_id, m.cohort_month, m.month_start, arg_max(s.plan_id, (s.start_date, s.plan_id)) AS plan_id
+      FROM m JOIN s ON s.customer_id = m.customer_id AND s.start_date < m.month_start + INTERVAL 1 MONTH GROUP BY 1, 2, 3)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(month_start AS DATE) AS month_start, COUNT(*) AS cohort_size,
+       COUNT(*) FILTER (WHERE plan_id <> 4) AS retained, 100.0 * COUNT(*) FILTER (WHERE plan_id <> 4) / COUNT(*) AS retained_pct
+FROM l GROUP BY 1, 2"""

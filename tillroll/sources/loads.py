@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillroll.sources.tables import RAW_SCHEMAS, check_schema, declared_schema, table_path
+from tillroll.sources.tables import RAW_SCHEMAS, check_complete, check_files, declared_schema, table_path
 
 
 def load_raw_tables(
@@ -16,7 +17,7 @@ def load_raw_tables(
 ) -> DataFrame:
     """Store every raw table unchanged under ``out_dir/<name>`` and report rows read and written.
 
-    All footers are checked against the declared schemas before anything is
+    All part files are checked against the declared schemas before anything is
     written, so a drifted file fails the job, naming its table, and leaves no
     table of the run half-written. Values are stored exactly as read. Each
     table replaces its earlier copy, so a rerun after a stop gives identical
@@ -24,7 +25,8 @@ def load_raw_tables(
     """
     names = list(names or RAW_SCHEMAS)
     for name in names:
-        check_schema(name, spark.read.parquet(table_path(source_dir, name)).schema)
+        check_files(spark, source_dir, name)
+        check_complete(spark, source_dir, name)
 
     def store(name: str) -> tuple[str, int, int]:
         src = spark.read.schema(declared_schema(name)).parquet(table_path(source_dir, name))
@@ -59,10 +61,11 @@ def load_ratings(spark: SparkSession, batch_paths: list[str], table_dir: str, re
     if resume:
         try:
             done = {r[0] for r in spark.read.schema(schema).parquet(table_dir).select(RATINGS_BATCH).distinct().collect()}
-        except Exception:
-            done = set()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
     else:
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(RATINGS_BATCH).parquet(table_dir)
+        spark.createDataFrame([], schema).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(RATINGS_BATCH).parquet(table_dir)
     for i, path in enumerate(batch_paths):
         if i in done:
             continue

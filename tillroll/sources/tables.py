@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Column names and Spark types of every raw table, as the feeds deliver them.
@@ -48,16 +51,41 @@ def check_schema(name: str, found: StructType) -> None:
         raise SchemaMismatch(f"table {name}: schema mismatch; expected but absent {missing}; found but not declared {extra}")
 
 
+def check_files(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Compare the merged schema of all part files, which a Spark job reads from their footers, with the declared one.
+
+    This finds added, renamed and retyped columns in any file, but not a file that only lacks a column.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" in str(e):
+            raise SchemaMismatch(f"table {name}: files disagree on a column's type") from e
+        raise
+    check_schema(name, found)
+
+
+def check_complete(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Raise :class:`SchemaMismatch` if a part file with rows lacks a declared column.
+
+    A column that a file lacks reads as NULL throughout, so one scan finds the files to look at.
+    """
+    declared = declared_schema(name)
+    table = spark.read.schema(declared).parquet(table_path(base_dir, name))
+    filled = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*[F.count(c).alias(c) for c in declared.names])
+    for row in filled.filter(F.least(*declared.names) == 0).select("_file").toLocalIterator():
+        check_schema(name, spark.read.parquet(row["_file"]).schema)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, never inferring types.
 
-    The footer schema is compared first so that a drifted file fails loudly,
-    naming the table, instead of reading as NULLs.
+    The files' schemas are compared first so that a drifted file fails loudly, naming the table, instead of
+    reading as NULLs.
     """
-    path = table_path(base_dir, name)
     if check:
-        check_schema(name, spark.read.parquet(path).schema)
-    return spark.read.schema(declared_schema(name)).parquet(path)
+        check_files(spark, base_dir, name)
+    return spark.read.schema(declared_schema(name)).parquet(table_path(base_dir, name))
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
