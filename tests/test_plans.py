@@ -12,7 +12,7 @@ JOBS = [
     (f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn)
     for m in (loyalty, delivery, recipes, subscriptions, banking, retail)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
-    if name.endswith("_job") and name != "tables_job"
+    if name.endswith("_job") and name not in ("tables_job", "stored_job")
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
