@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,28 @@ def test_spelling_probabilities_sum_to_one(docs, texts, empty):
     assert score_documents(empty).count() == 0
 
 
+def test_held_out_text_scores_above_its_shuffled_words(spark):
+    # Made-up sentences.
+    r = random.Random(6)
+    parts = ["the a this", "old small grey", "dog cat horse", "sat slept stood", "near behind under", "the our their", "open wooden garden", "gate bench wall"]
+    text = lambda: " ".join(r.choice(p.split()) for _ in range(6) for p in parts)
+    rows = [(i, text()) for i in range(300)]
+    mixed = [(i, " ".join(r.sample(t.split(), 48))) for i, t in rows]
+    scores = [
+        {x.doc_id: x.score for x in score_documents(spark.createDataFrame(table, "doc_id long, text string")).collect() if x.held_out}
+        for table in (rows, [m if zlib.crc32(str(i).encode()) % 10 == 0 else (i, t) for (i, t), m in zip(rows, mixed, strict=True)])
+    ]
+    assert len(scores[0]) > 10 and all(scores[0][i] > scores[1][i] + 5 for i in scores[0])
+
+
+def test_unseen_words_are_judged_by_their_spelling(spark):
+    taught = [(i, "nation station ration motion lotion notion potion") for i in range(1, 40)]
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    table = spark.createDataFrame([*taught, (held[0], "mation"), (held[1], "xqzvkj")], "doc_id long, text string")
+    score = {x.doc_id: x.score for x in score_documents(table).collect()}
+    assert score[held[0]] > score[held[1]] + 2
+
+
 def test_quality_is_learned_from_labels(spark, empty):
     good, bad = "The cat sat on the mat and looked at us.\n", "BUY### NOW$$$ %%% !!! "
     table = spark.createDataFrame([(i, (good if i % 2 else bad) * (1 + i % 7)) for i in range(400)], "doc_id long, text string")

@@ -1,14 +1,16 @@
 """A hierarchical Pitman-Yor language model, seated by the Chinese restaurant process.
 
-The word restaurant seats every word of the training documents; each of its tables is a customer of a spelling
-model, whose restaurants are contexts of up to three bytes that share parents: the context without its first
-byte. So words never seen in training still get a fair probability from how they are spelled. Table counts are
-resampled by Gibbs sweeps, one dish at a time given all others, and predictive probabilities are averaged over
-the sweeps kept.
+Every word has a restaurant for the words that follow it. Its parent is the restaurant of words without context,
+whose customers are the tables of all the former; the parent of that one is a spelling model, whose restaurants are
+contexts of up to three bytes that share parents: the context without its first byte. So a word is judged by the one
+before it, and words never seen in training still get a fair probability from how they are spelled. The text's
+edges count as a word. Pairs of words are counted over all training documents before they are seated, and stay
+a partitioned table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -18,12 +20,13 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import read, stored
 
 END = 256
+EDGE = b"\n"  # stands before and after a text; no word has white space
 ORDER = 3
 DISCOUNT, STRENGTH = 0.5, 1.0
 
@@ -127,48 +130,58 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunks(docs: DataFrame, holdout: int, tokens: int) -> DataFrame:
-    """Words and documents of chunks of about ``tokens`` words, in one table.
+    """Words, pairs of words and documents of chunks of about ``tokens`` words, in one table.
 
-    A word row has the chunk, the word's slot there and its count in training documents. A document row has its
-    words as compressed slots. Both are made in one pass, so slots agree.
+    A word row has the chunk, the word's slot there, its id and its count in training documents. A pair row has the
+    slots and ids of a word and of the one that follows it, and their count. A document row has its words as
+    compressed slots. All are made in one pass, so slots agree. Ids are 64-bit hashes of the words.
     """
-    names = ["chunk", "slot", "word", "times", "doc_id", "held_out", "slots", "n_tokens"]
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64()]
+    names = ["chunk", "slot", "id", "times", "word", "next_slot", "next_id", "doc_id", "held_out", "slots", "n_tokens"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64()]
+
+    def rows(n: int, **columns: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], k) if c in columns else pa.nulls(n, k) for c, k in zip(names, kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=1)
         slots: defaultdict[bytes, int] = defaultdict()
         slots.default_factory = slots.__len__
-        counts, size = np.zeros(1024, np.int64), 0
+        taught: list[np.ndarray] = []
+        held_back: list[np.ndarray] = []
+        size = 0
 
-        def words() -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[pa.RecordBatch]:
             known = list(slots)
+            ids = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in known), np.int64)
+            pairs, times = np.unique(np.concatenate([np.empty(0, np.int64), *taught]), return_counts=True)
+            unseen = np.setdiff1d(np.concatenate([np.empty(0, np.int64), *held_back]), pairs)
+            pairs, times = np.concatenate([pairs, unseen]), np.concatenate([times, np.zeros(len(unseen), np.int64)])
+            before, after = pairs >> 32, pairs & 0xFFFFFFFF
+            counts = np.bincount(after, times, len(known)).astype(np.int64)
             for s in range(0, len(known), 100_000):
                 part = known[s : s + 100_000]
-                n = len(part)
-                columns = [np.full(n, chunk), np.arange(s, s + n, dtype=np.int32), pa.array(part, pa.binary()), counts[s : s + n]]
-                columns = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns] + [pa.nulls(n, k) for k in kinds[4:]]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                e, n = s + len(part), len(part)
+                yield rows(n, chunk=np.full(n, chunk), slot=np.arange(s, e), id=ids[s:e], times=counts[s:e], word=part)
+            for s in range(0, len(pairs), 100_000):
+                a, b = before[s : s + 100_000], after[s : s + 100_000]
+                yield rows(len(a), chunk=np.full(len(a), chunk), slot=a, id=ids[a], times=times[s : s + 100_000], next_slot=b, next_id=ids[b])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 held = zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % holdout == 0
-                mine = np.fromiter(map(slots.__getitem__, (text or "").encode().lower().split()), np.int32)
+                mine = np.fromiter(map(slots.__getitem__, [*(text or "").encode().lower().split(), EDGE]), np.int32)
                 size += len(mine)
-                if len(slots) > len(counts):
-                    counts = np.pad(counts, (0, len(slots)))
-                if not held and len(mine):
-                    found, times = np.unique(mine, return_counts=True)
-                    counts[found] += times
-                row = [chunk, None, None, None, doc_id, held, packer.compress(mine.tobytes()), len(mine) + 1]
-                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
+                (held_back if held else taught).append(np.roll(mine, 1).astype(np.int64) << 32 | mine)
+                yield rows(1, chunk=[chunk], doc_id=[doc_id], held_out=[held], slots=[packer.compress(mine.tobytes())], n_tokens=[len(mine)])
                 if size >= tokens:
-                    yield from words()
+                    yield from counted()
                     slots.clear()
-                    counts[:], size, chunk = 0, 0, chunk + 1
-        yield from words()
+                    taught.clear()
+                    held_back.clear()
+                    size, chunk = 0, chunk + 1
+        yield from counted()
 
-    shape = "chunk long, slot int, word binary, times long, doc_id long, held_out boolean, slots binary, n_tokens long"
+    shape = "chunk long, slot int, id long, times long, word binary, next_slot int, next_id long, doc_id long, held_out boolean, slots binary, n_tokens long"
     return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, shape)
 
 
@@ -184,7 +197,7 @@ def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
             cells, times = np.unique(spelled(f["word"].tolist())[0], return_counts=True)
             yield pd.DataFrame({"cell": cells, "n": times})
 
-    cells = stored(vocabulary.filter("c > 0").select("word").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
+    cells = stored(vocabulary.filter((F.col("c") > 0) & (F.col("word") != F.lit(EDGE))).select("word").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
     context = F.shiftright("cell", 9).alias("context")
     busy = cells.groupBy(context).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "context").limit(restaurants).select("context")
     of = cells.withColumn("context", context).join(busy.withColumn("own", F.lit(True)), "context", "left")
@@ -194,59 +207,113 @@ def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
     return Spelling(seated["cell"].to_numpy(np.int64), seated["n"].to_numpy(np.int64))
 
 
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+
+
+def _seated_pairs(pairs: DataFrame, words: DataFrame, discount: float) -> DataFrame:
+    """``pairs`` with the tables of each. Those that occur once have one table, the others are seated given their
+    context's tables and the probability ``p`` of the second word."""
+
+    def seat(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            rng = np.random.default_rng(abs(int(f["id"].iloc[0])) if len(f) else 0)
+            drawn = sample_tables(f["c"].to_numpy(), f["p"].to_numpy(), f["t"].to_numpy(), discount, STRENGTH, rng)
+            yield f[["id", "next_id", "c"]].assign(tables=drawn)
+
+    contexts = pairs.groupBy("id").agg(F.count("*").alias("t"))
+    again = pairs.filter("c > 1").join(contexts, "id").join(words.select(F.col("id").alias("next_id"), "p"), "next_id")
+    drawn = again.select("id", "next_id", "c", "t", "p").mapInPandas(seat, "id long, next_id long, c long, tables double")
+    return pairs.filter("c = 1").select("id", "next_id", "c", F.lit(1.0).alias("tables")).union(drawn)
+
+
 def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2_000_000, restaurants: int = 40_000) -> DataFrame:
     """Per row of ``docs``: counts of its tokens and log10 probabilities of its text.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score. Tokens are the words, A-Z in
     lower case, and one end. Documents whose CRC-32 of the id is divisible by ``holdout`` are not learned from.
-    ``base_score`` is a unigram model with 0.1 added to all counts, ``score`` this module's model. NULL and
-    wordless texts consist of their end. Repeated rows count and are scored as often as they occur. Without
-    training documents every word is an unseen one.
+    ``base_score`` is a unigram model with 0.1 added to all counts and to one event for all unseen words, ``score``
+    this module's model, which spells unseen words out. NULL and wordless texts consist of their end. Repeated rows
+    count and are scored as often as they occur. Without training documents every word is an unseen one.
     """
     chunks = stored(_chunks(docs, holdout, chunk_tokens), "chunks")
-    words, texts = chunks.filter("word is not null"), chunks.filter("word is null")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("times").alias("c")), "vocabulary")
-    taught = texts.filter("not held_out").count()
-    n, v, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)
-    ).first()
-    total, distinct = n + taught, v + (taught > 0)
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+    words, links, texts = (chunks.filter(f"{c} is not null") for c in ("word", "next_id", "slots"))
+    vocabulary = stored(words.groupBy("id").agg(F.min("word").alias("word"), F.sum("times").alias("c")), "vocabulary")
+    pairs = stored(links.groupBy("id", "next_id").agg(F.sum("times").alias("c")).filter("c > 0"), "pairs")
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    discount = _discount(*pairs.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first())
     spelling = docs.sparkSession.sparkContext.broadcast(_spelling_model(vocabulary, restaurants))
 
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            # The end of a text has one share of END + 1 and spelled words the others.
+            edge = (f["word"] == EDGE).to_numpy()
+            base = np.where(edge, 1, END * 10 ** spelling.value.log10(f["word"].tolist())) / (END + 1)
+            yield f[["id", "c", "k"]].assign(base=base)
+
+    def customers(of: DataFrame, number: Column) -> DataFrame:
+        return of.groupBy(F.col("next_id").alias("id")).agg(number.alias("k"))
+
+    met = vocabulary.join(customers(pairs, F.count("*").cast("double")), "id", "left").fillna(0.0, ["k"])
+    spelled_out = stored(met.select("id", "word", "c", "k").mapInPandas(spell, "id long, c long, k double, base double"), "spelled")
+    n, once, twice = spelled_out.agg(F.coalesce(F.sum("k"), F.lit(0.0)), F.count_if(F.col("k") == 1), F.count_if(F.col("k") == 2)).first()
+    word_discount = _discount(once, twice)
+
+    def probability(tables: Column, all_tables: float, everyone: float) -> Column:
+        own = F.greatest(F.col("k") - word_discount * tables, F.lit(0.0))
+        return (own + (STRENGTH + word_discount * all_tables) * F.col("base")) / (everyone + STRENGTH)
+
+    first = spelled_out.select("id", probability(F.lit(1.0), distinct, n).alias("p"))
+    seats = stored(_seated_pairs(pairs, first, discount), "pair-seats")
+
     def seat(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            names = f["word"].tolist()
-            base, c = spelling.value.log10(names), f["c"].to_numpy()
-            rng = np.random.default_rng(zlib.crc32(names[0]) if names else 0)
-            sweeps = [sample_tables(c, 10**base, distinct, discount, STRENGTH, rng) for _ in range(3)]
-            yield pd.DataFrame({"word": names, "c": c, "spelling": base, "tables": np.mean(sweeps, axis=0)})
-
-    seated = stored(vocabulary.mapInPandas(seat, "word binary, c long, spelling double, tables double"), "seats")
-    tables, known = seated.filter("c > 0").agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()
-    fresh = (STRENGTH + discount * (tables + (taught > 0))) / (total + STRENGTH)
-    # The parent gives the end of a text one share of END + 1 and spelled words the others.
-    spelled_share = fresh * END / (END + 1)
-    own = F.greatest(F.col("c") - discount * F.col("tables"), F.lit(0.0)) / (total + STRENGTH)
-    scored = F.when(F.col("c") > 0, F.log10(own + spelled_share * F.pow(F.lit(10.0), "spelling"))).otherwise(float(np.log10(spelled_share * max(1 - known, 1e-6))))
-    values = words.select("chunk", "slot", "word").join(seated.select("word", "c", scored.alias("p")), "word").select("chunk", "slot", "c", "p")
-    end = np.log10(max(taught - discount, 0) / (total + STRENGTH) + fresh / (END + 1))
+            rng = np.random.default_rng(abs(int(f["id"].iloc[0])) if len(f) else 0)
+            sweeps = [sample_tables(f["k"].to_numpy(), f["base"].to_numpy(), distinct, word_discount, STRENGTH, rng) for _ in range(3)]
+            yield f.assign(tables=np.mean(sweeps, axis=0))
+
+    served = spelled_out.drop("k").join(customers(seats, F.sum("tables")), "id", "left").fillna(0.0, ["k"])
+    seated = stored(served.select("id", "c", "k", "base").mapInPandas(seat, "id long, c long, k double, base double, tables double"), "seats")
+    everyone, tables = seated.agg(F.coalesce(F.sum("k"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+    contexts = seats.groupBy("id").agg(F.sum("c").alias("followed"), F.sum("tables").alias("t"))
+    room = STRENGTH + F.coalesce("followed", F.lit(0))
+    known = seated.join(contexts, "id", "left").select(
+        "id", "c", probability(F.col("tables"), tables, everyone).alias("p"), room.alias("room"),
+        ((STRENGTH + discount * F.coalesce("t", F.lit(0.0))) / room).alias("back"),
+    )
+    of_words = words.select("chunk", "slot", "id").join(known, "id").select("chunk", "slot", F.lit(-1).alias("next_slot"), "c", "p", "room", "back")
+    nothing = F.lit(0.0)
+    of_pairs = links.select("chunk", "slot", "next_slot", "id", "next_id").join(seats, ["id", "next_id"]).select(
+        "chunk", "slot", "next_slot", "c", (F.col("c") - discount * F.col("tables")).alias("p"), nothing.alias("room"), nothing.alias("back")
+    )
     floor = total + 0.1 * (distinct + 1)
 
     def score(f: pd.DataFrame, of: pd.DataFrame) -> pd.DataFrame:
-        c, p = np.zeros(len(f), np.int64), np.zeros(len(f))
-        c[f["slot"]], p[f["slot"]] = f["c"], f["p"]
+        alone = f["next_slot"].to_numpy() < 0
+        w, pair = f[alone].sort_values("slot"), f[~alone]
+        c, p, room, back = (w[x].to_numpy() for x in ("c", "p", "room", "back"))
+        keys, own = pair["slot"].to_numpy(np.int64) << 32 | pair["next_slot"].to_numpy(np.int64), pair["p"].to_numpy()
+        order = np.argsort(keys)
+        keys, own = keys[order], own[order]
         base, reader = np.log10((c + 0.1) / floor), zstandard.ZstdDecompressor()
+
+        def chained(m: np.ndarray) -> float:
+            before = np.roll(m, 1)
+            at, seen = _find(keys, before.astype(np.int64) << 32 | m)
+            here = back[before] * p[m]
+            here[seen] += own[at[seen]] / room[before[seen]]
+            return np.log10(here).sum()
+
         mine = [np.frombuffer(reader.decompress(s), np.int32) for s in of["slots"]]
         return pd.DataFrame({
             "doc_id": of["doc_id"], "held_out": of["held_out"], "n_tokens": of["n_tokens"],
-            "n_known": [np.count_nonzero(c[m]) + (taught > 0) for m in mine], "train_tokens": total,
-            "base_score": [base[m].sum() + np.log10((taught + 0.1) / floor) for m in mine], "score": [p[m].sum() + end for m in mine],
+            "n_known": [np.count_nonzero(c[m]) for m in mine], "train_tokens": total,
+            "base_score": [base[m].sum() for m in mine], "score": [chained(m) for m in mine],
         })
 
     shape = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     each = texts.select(F.col("chunk").alias("part"), "doc_id", "held_out", "slots", "n_tokens")
-    return values.groupBy("chunk").cogroup(each.groupBy("part")).applyInPandas(score, shape)
+    return of_words.union(of_pairs).groupBy("chunk").cogroup(each.groupBy("part")).applyInPandas(score, shape)
 
 
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
