@@ -54,6 +54,21 @@ def test_repeated_windows_and_lines(docs, texts, empty):
     assert divergence_rules(empty).count() == 0
 
 
+def test_clean_prose_of_many_languages_is_kept(spark):
+    # Made-up prose; the last two are word lists, one of them in Cyrillic.
+    prose = {
+        "ru": "Утром мы вышли из дома и пошли по дороге к реке. Было тихо, и только ветер шумел в деревьях. Мой брат сказал, что он не был здесь с детства, но помнит каждый камень. Мы долго сидели на берегу и смотрели, как вода уносит листья. Потом на другой стороне появился старик с собакой, и он спросил нас, не видели ли мы его лодку. Это было так странно, что мы не знали, что ответить.",
+        "pl": "Rano wyszliśmy z domu i poszliśmy drogą do rzeki. Było cicho i tylko wiatr szumiał w drzewach. Mój brat powiedział, że nie był tu od dzieciństwa, ale pamięta każdy kamień. Długo siedzieliśmy na brzegu i patrzyliśmy, jak woda niesie liście. Potem po drugiej stronie pojawił się stary człowiek z psem i zapytał nas, czy nie widzieliśmy jego łodzi. To było tak dziwne, że nie wiedzieliśmy, co powiedzieć.",
+        "el": "Το πρωί βγήκαμε από το σπίτι και πήγαμε με τα πόδια στο ποτάμι. Ήταν ήσυχα και μόνο ο άνεμος ακουγόταν στα δέντρα. Ο αδελφός μου είπε ότι δεν είχε έρθει εδώ από τότε που ήταν παιδί, αλλά θυμάται την κάθε πέτρα. Καθίσαμε για ώρα στην όχθη και κοιτάζαμε το νερό να παίρνει τα φύλλα. Μετά ήρθε ένας γέρος με τον σκύλο του και μας ρώτησε για τη βάρκα του.",
+        "lv": "No rīta mēs izgājām no mājas un gājām pa ceļu uz upi. Bija kluss, un tikai vējš šalca kokos. Mans brālis teica, ka viņš šeit nav bijis kopš bērnības, bet atceras katru akmeni. Mēs ilgi sēdējām krastā un skatījāmies, kā ūdens nes lapas. Pēc tam otrā pusē parādījās vecs vīrs ar suni un jautāja mums, vai mēs neesam redzējuši viņa laivu. Tas bija tik dīvaini, ka mēs nezinājām, ko atbildēt.",
+        "list": " ".join(f"{a}{b}" for a in "green silver wooden little heavy modern classic garden".split() for b in "table chair lamp shelf mirror carpet clock drawer".split()),
+        "список": " ".join(f"{a}{b}" for a in "красный синий новый старый малый большой летний зимний".split() for b in "стол стул шкаф ковёр диван лампа ящик полка".split()),
+    }
+    table = spark.createDataFrame(list(prose.items()), "name string, text string")
+    rows = {r.doc.name: r for r in divergence_rules(table).collect()}
+    assert {n: r.kept for n, r in rows.items()} == dict.fromkeys(prose, True) | {"list": False, "список": False}, rows
+
+
 def test_near_duplicates_share_a_component(docs, texts, empty):
     got = {r.doc_id: r for r in simhash_groups(docs).collect()}
     prints = [int(got[i].fingerprint, 16) for i in range(len(texts))]
