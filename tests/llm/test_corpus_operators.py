@@ -120,6 +120,18 @@ def test_surrogates_keep_identity_and_leave_clean_text_alone(spark, docs, texts,
     assert replace_personal_data(empty, b"key").count() == 0
 
 
+def test_persons_and_phones_outside_the_surrogates_are_found():
+    # Made-up personal data.
+    people = ["John Smith", "Maria Lopez", "Dr. Miller", "Prof. Dr. Weber", "Ольга Петрова", "Sean O'Brien", "Thomas McDonald"]
+    phones = ["06 12 34 56 78", "030 1234567", "020 7946 0958", "612 34 56 78", "8 (495) 123-45-67"]
+    for name in people:
+        found = mentions(f"Then {name} came.")
+        assert found and found[-1][1] == len(f"Then {name}") and found[-1][2].startswith("surname"), name
+    for number in phones:
+        assert [m[:3] for m in mentions(f"Call {number}.")] == [(5, 5 + len(number), "phone")], number
+    assert not mentions("In 2024 there were 12 345 678 people, 0.5 % more than on 01-02-2023.")
+
+
 def test_encoding_equals_the_library_and_decodes(docs, texts, tokenizer_dir):
     import tiktoken
 

@@ -17,24 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import read, stored
+from tillroll.llm.given_names import LEXICON
 
-# Given names by script and gender; a name outside the list is recognised by a title before it.
+# Surrogates of given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): "Alice Barbara Catherine Charlotte Claudia Elizabeth Emily Francesca Gabriele Hannah Isabella Jessica Katharina Laura Magdalena Margaret Monika Natalie Patricia Rebecca Sophie Ursula Victoria Yvonne",
     ("latin", "male"): "Alexander Andrew Benjamin Charles Christopher Daniel Edward Francisco Frederick Gregory Hans-Peter Jacques Joseph Klaus Lawrence Manuel Michael Nicholas Patrick Philippe Richard Sebastian William Wolfgang",
     ("cyrillic", "female"): "Александра Анастасия Валентина Екатерина Елизавета Ирина Людмила Марина Наталья Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Владимир Дмитрий Михаил Николай Павел Сергей Станислав Фёдор Юрий Ярослав",
 }
-TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra", "male": "Mr Herr Monsieur Señor Sr"}
+TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra", "male": "Mr Herr Monsieur Señor Sr", "any": "Dr Prof Professor Mx Rev"}
 # Surnames are put together from two parts, so that there are many.
 SURNAME_PARTS = {
     "latin": ("Ash Black Brook Chester Clay Elling Fair Green Hart Holling Lang Marl North Oak Red Stan Thorn Under Wake West", "berg bourne bridge brook by dale field ford grove ham hurst land ley mere mont stead ton well wick worth"),
     "cyrillic": ("Берез Ветр Голуб Дубр Зим Калин Лес Мороз Озер Полян Реч Соловь Степ Холм", "ов ин евский ецкий янов"),
 }
 
-_GENDER = {n: (script, gender) for (script, gender), names in GIVEN_NAMES.items() for n in names.split()}
+_GENDER = {n: gender for lists in (LEXICON, GIVEN_NAMES) for (_, gender), names in lists.items() for n in names.split()}
 _TITLE = {t: gender for gender, titles in TITLES.items() for t in titles.split()}
-_WORD = r"[A-ZÀ-ÞА-ЯЁ][a-zà-ÿа-яё]+(?:-[A-ZÀ-ÞА-ЯЁ][a-zà-ÿа-яё]+)?"
+_WORD = r"[A-ZÀ-ÞŁŚŻА-ЯЁ](?:['’][A-Z])?[a-zà-ÿąćęłńśźżа-яё]+(?:-?[A-ZÀ-ÞŁŚŻА-ЯЁ][a-zà-ÿąćęłńśźżа-яё]+)*"
 
 # Every pattern begins where no run of its own characters can continue, so a text is read in linear time.
 PATTERNS = {
@@ -45,11 +46,13 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    r"|0\d(?:[ .-]?\d{2}){4}|0\d{2,4}[ /-]\d{5,8}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]\d{3,4}|[67]\d{2}(?: \d{2}){3}|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d{2}[ -]\d{2})(?!\w)",
 }
 _MARKED = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 _HINT = re.compile(r"[0-9@=:]")
-_NAMED = re.compile(rf"(?<!\w)(?:(?:{'|'.join(_TITLE)})\.? {_WORD}|(?:{'|'.join(_GENDER)}) {_WORD})")
+_ANY_TITLE = rf"(?:{'|'.join(_TITLE)})\.? "
+_NAMED = re.compile(rf"(?<!\w)(?=[A-ZÀ-ÞŁŚŻА-ЯЁ])(?:(?:{_ANY_TITLE})+(?!{_ANY_TITLE}){_WORD}|(?:{'|'.join(_GENDER)}) {_WORD})")
 
 _NAMES = {*_TITLE, *_GENDER}
 
@@ -80,16 +83,17 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
     known = not _NAMES.isdisjoint(text.replace(".", " ").split())
     for m in _NAMED.finditer(text) if known else ():
         words = [(w.start() + m.start(), w.group()) for w in re.finditer(_WORD, m.group())]
-        gender = _TITLE.get(words[0][1])
-        if gender:
-            words = words[1:]
+        titles = [_TITLE[w] for _, w in words if w in _TITLE]
+        if titles:
+            words = words[len(titles) :]
             following = re.compile(rf" ({_WORD})").match(text, m.end())
             if following and words:
                 words.append((following.start(1), following[1]))
         script = "cyrillic" if "Ѐ" <= words[-1][1][0] <= "ӿ" else "latin"
         if len(words) > 1:
             at, given = words[0]
-            found.append((at, at + len(given), f"given {script} {gender or _GENDER[given][1]}", given))
+            gender = next((t for t in titles if t != "any"), _GENDER.get(given, "any"))
+            found.append((at, at + len(given), f"given {script} {gender}", given))
         at, surname = words[-1]
         found.append((at, at + len(surname), f"surname {script}", surname))
     ordered, end = [], 0
@@ -125,9 +129,9 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The replacement of an entity in its normal form; a higher attempt gives another one."""
     numbers = _draw(key, kind, entity, attempt)
     if kind.startswith("given"):
-        names = GIVEN_NAMES[tuple(kind.split()[1:])].split()
-        name = names[next(numbers) % len(names)]
-        return name if attempt < 8 else f"{name}-{names[next(numbers) % len(names)]}"
+        _, script, gender = kind.split()
+        names = [n for (s, g), listed in GIVEN_NAMES.items() if s == script and gender in (g, "any") for n in listed.split()]
+        return "-".join(names[next(numbers) % len(names)] for _ in range(1 + attempt // 2))
     if kind.startswith("surname"):
         heads, tails = (p.split() for p in SURNAME_PARTS[kind.split()[1]])
         parts = [heads[next(numbers) % len(heads)] + tails[next(numbers) % len(tails)] for _ in range(1 + attempt)]
