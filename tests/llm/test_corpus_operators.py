@@ -132,6 +132,14 @@ def test_persons_and_phones_outside_the_surrogates_are_found():
     assert not mentions("In 2024 there were 12 345 678 people, 0.5 % more than on 01-02-2023.")
 
 
+def test_people_with_one_surname_stay_apart(spark):
+    # Made-up people.
+    names = "Alice Laura Emma Olivia Sarah Julia Anna Maria Linda Susan Karen Nancy Lisa Betty Helen Sandra Donna Carol Ruth Sharon John Paul Mark Peter David".split()
+    table = spark.createDataFrame([(i, f"{n} Ford") for i, n in enumerate(names * 2)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in replace_personal_data(table, b"key").collect()}
+    assert len(set(out.values())) == len(names) and all(out[i] == out[i + len(names)] for i in range(len(names)))
+
+
 def test_encoding_equals_the_library_and_decodes(docs, texts, tokenizer_dir):
     import tiktoken
 

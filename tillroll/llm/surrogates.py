@@ -65,8 +65,8 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, entity) of all personal data in a text, in order and without overlaps.
 
     Kinds of names carry script and gender. The entity is the mention in its normal form: lower case for mail
-    addresses, digits alone for numbers. A person's given name and surname are entities of their own, so
-    ``Mr Ford`` and ``Edward Ford`` still agree after the replacement. A long number is a card only if its check
+    addresses, digits alone for numbers. A surname is an entity of its own, so ``Mr Ford`` and ``Edward Ford`` still
+    agree after the replacement; the entity of a given name is the full name. A long number is a card only if its check
     digit is right.
     """
     found = []
@@ -93,7 +93,7 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
         if len(words) > 1:
             at, given = words[0]
             gender = next((t for t in titles if t != "any"), _GENDER.get(given, "any"))
-            found.append((at, at + len(given), f"given {script} {gender}", given))
+            found.append((at, at + len(given), f"given {script} {gender}", f"{given} {words[-1][1]}"))
         at, surname = words[-1]
         found.append((at, at + len(surname), f"surname {script}", surname))
     ordered, end = [], 0
@@ -177,25 +177,28 @@ def settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
     """(kind, entity, attempt) of the entities whose first surrogate was taken.
 
     ``entities`` are distinct. Where several share a surrogate the smallest keeps it, unless it is itself some
-    real entity; the others draw again until all surrogates differ. Given names are exempt: there are far more
-    people than names, and a surname tells people apart.
+    real entity; the others draw again until all surrogates differ. There are far more people than given names, so
+    these need only differ among people with the same surname; surnames have surrogates of their own.
     """
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            yield f.assign(surrogate=[surrogate(key, k, e, a) for k, e, a in zip(f["kind"], f["entity"], f["attempt"], strict=True)])
+            drawn = [(k, e, surrogate(key, k, e, a)) for k, e, a in zip(f["kind"], f["entity"], f["attempt"], strict=True)]
+            yield f.assign(surrogate=[f"{s}\t{e.split(' ')[-1]}" if k.startswith("given") else s for k, e, s in drawn])
 
     shape = "kind string, entity string, attempt int, surrogate string"
-    current = entities.filter("kind not like 'given%'").withColumn("attempt", F.lit(0)).mapInPandas(name, shape)
-    real = entities.select("kind", F.col("entity").alias("surrogate")).distinct()
+    # Women and men with one surname must differ too.
+    group = F.split("kind", " ")[0].alias("group")
+    current = entities.withColumn("attempt", F.lit(0)).mapInPandas(name, shape)
+    real = entities.select(group, F.col("entity").alias("surrogate")).distinct()
     current = stored(current, "surrogates")
     while True:
-        heads = current.groupBy("kind", "surrogate").agg(F.count("*").alias("n"), F.min(F.struct("attempt", "entity")).alias("head"))
-        shared = heads.filter("n > 1").select("kind", "surrogate", "head")
-        taken = heads.join(real, ["kind", "surrogate"], "left_semi").select("kind", "surrogate", F.lit(None).cast(heads.schema["head"].dataType).alias("head"))
-        clash = taken.union(shared.join(taken, ["kind", "surrogate"], "left_anti"))
+        heads = current.groupBy(group, "surrogate").agg(F.count("*").alias("n"), F.min(F.struct("attempt", "entity")).alias("head"))
+        shared = heads.filter("n > 1").select("group", "surrogate", "head")
+        taken = heads.join(real, ["group", "surrogate"], "left_semi").select("group", "surrogate", F.lit(None).cast(heads.schema["head"].dataType).alias("head"))
+        clash = taken.union(shared.join(taken, ["group", "surrogate"], "left_anti"))
         losers = stored(
-            current.join(clash, ["kind", "surrogate"]).filter(F.col("head").isNull() | (F.col("entity") != F.col("head.entity")))
+            current.withColumn("group", group).join(clash, ["group", "surrogate"]).filter(F.col("head").isNull() | (F.col("entity") != F.col("head.entity")))
             .select("kind", "entity", (F.col("attempt") + 1).alias("attempt")),
             "clashes",
         )
