@@ -47,3 +47,16 @@ def test_templates_name_themselves():
     scanner = LicenseTemplates(default_templates())
     for name, text in default_templates():
         assert [f[:2] for f in scanner.find(text, 0.8)] == [(name, 1.0)]
+
+
+def test_licences_pasted_into_longer_documents():
+    scanner = LicenseTemplates(default_templates())
+    story = "It was a quiet morning and nobody had opened the shop yet. " * 40
+    names = {"Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause"}
+    texts = [(n, t) for n, t in default_templates() if n in names and len(t) > 1000]
+    assert {n for n, _ in texts} == names
+    for name, text in texts:
+        assert [f[0] for f in scanner.find(f"{story}{text} {story}", 0.8)] == [name]
+    notice = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    assert [f[0] for f in scanner.find(story + notice + story, 0.8)] == ["GPL-3.0"]

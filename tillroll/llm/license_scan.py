@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,18 @@ LICENSE_NAMES = {
 }
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "Available under {}"]
 
-# Licences that are short enough to be pasted whole.
+# What the GNU licences and the Mozilla licence ask authors to write at the top of their files.
+_GNU = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+STANDARD_NOTICES = [
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+]
+
+# Short licences; the terms of the longer ones are in the folder license_texts.
 LICENSE_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -70,9 +82,10 @@ software. 3. This notice may not be removed or altered from any source distribut
 
 
 def default_templates() -> list[tuple[str, str]]:
-    """(licence, text) of every notice and every short licence."""
+    """(licence, text) of every notice and every licence's terms."""
     notices = [(name, form.format(title)) for name, titles in LICENSE_NAMES.items() for title in titles for form in NOTICES]
-    return notices + list(LICENSE_TEXTS.items())
+    texts = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("tillroll.llm").joinpath("license_texts").iterdir())
+    return notices + STANDARD_NOTICES + list(LICENSE_TEXTS.items()) + texts
 
 
 def normalised_words(text: str) -> list[str]:
