@@ -1,5 +1,6 @@
 """Report runners, loaders and streams against DuckDB, plus restart behaviour."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,11 +10,12 @@ import pytest
 
 from tests.compare import assert_same
 from tillroll.plans import banking as B
+from tillroll.plans import delivery as D
 from tillroll.plans import recipes as R
 from tillroll.plans import reports as P
 from tillroll.plans import retail as RT
 from tillroll.sources import loads
-from tillroll.sources.sinks import is_complete, job_root
+from tillroll.sources.sinks import is_complete, source_root
 from tillroll.sources.tables import SchemaMismatch, table_path
 from tillroll.streaming import jobs as ST
 
@@ -26,6 +28,8 @@ CASES = [
     (loads.ratings_load_job, loads.RATINGS_LOAD_SQL),
     (ST.order_volume_stream_job, ST.ORDER_VOLUME_SQL),
     (ST.ledger_balance_stream_job, B.CLOSING_BALANCE_SQL),
+    (ST.order_status_stream_job, ST.ORDER_STATUS_SQL),
+    (ST.late_pickup_alerts_job, ST.LATE_PICKUPS_SQL),
     (RT.before_after_impact_job, RT.BEFORE_AFTER_IMPACT_SQL),
 ]
 
@@ -37,7 +41,7 @@ def test_matches_sql(spark, small_dir, job, sql):
 
 def test_report_answers_are_complete(spark, small_dir):
     P.loyalty_report_job(spark, small_dir)
-    root = job_root(spark, "loyalty_report")
+    root = source_root(spark, "loyalty_report", small_dir)
     assert is_complete(spark, f"{root}/loyalty_points")
 
 
@@ -77,8 +81,6 @@ def _write_batches(tmp_path, rows, schema, sizes):
 
 
 def test_ledger_stream_handles_late_rows_and_restarts(spark, tmp_path):
-    import datetime as dt
-
     schema = pa.schema([("customer_id", pa.int64()), ("txn_date", pa.date32()), ("txn_type", pa.string()), ("txn_amount", pa.int32())])
     # made-up ledger rows; the last one is a late January entry arriving after March
     rows = [
@@ -97,8 +99,6 @@ def test_ledger_stream_handles_late_rows_and_restarts(spark, tmp_path):
 
 
 def test_order_stream_counts_late_lines(spark, tmp_path):
-    import datetime as dt
-
     schema = pa.schema([("order_id", pa.int64()), ("customer_id", pa.int64()), ("pizza_id", pa.int32()),
                         ("exclusions", pa.string()), ("extras", pa.string()), ("order_time", pa.timestamp("us"))])
     t = lambda h, m: dt.datetime(2021, 1, 1, h, m)
@@ -143,8 +143,6 @@ def test_delivery_report_stores_whole_answers(spark, small_dir):
 
 @pytest.mark.parametrize("second", [{"runner_id": [2]}, {"runner_id": [2], "registered": [None]}, {"runner_id": ["2"], "registration_date": [None]}])
 def test_load_checks_every_part_file(spark, tmp_path, second):
-    import datetime as dt
-
     # A made-up table of two part files, the second of which lacks, renames or retypes a column.
     folder = tmp_path / "runners.parquet"
     folder.mkdir()
@@ -153,3 +151,80 @@ def test_load_checks_every_part_file(spark, tmp_path, second):
     with pytest.raises(SchemaMismatch, match="runners"):
         loads.load_raw_tables(spark, str(tmp_path), str(tmp_path / "out"), ["runners"])
     assert not (tmp_path / "out").exists()
+
+
+def _feed(folder, table, rows, part):
+    """One more file of a made-up feed; ``rows`` are dictionaries, missing columns are NULL."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from tillroll.sources.tables import declared_schema
+
+    schema = to_arrow_schema(declared_schema(table))
+    (folder / table).mkdir(parents=True, exist_ok=True)
+    full = [{n: r.get(n) for n in schema.names} for r in rows]
+    pq.write_table(pa.Table.from_pylist(full, schema=schema), folder / table / f"part-{part}.parquet")
+    return str(folder / table)
+
+
+NINE = dt.datetime(2021, 5, 1, 9)
+MINUTE = dt.timedelta(minutes=1)
+
+
+def _line(order_id, minute):
+    return {"order_id": order_id, "pizza_id": 1, "order_time": None if minute is None else NINE + minute * MINUTE}
+
+
+def _record(order_id, minute=None, cancellation=None):
+    return {"order_id": order_id, "runner_id": 1, "pickup_time": minute and str(NINE + minute * MINUTE), "cancellation": cancellation}
+
+
+# Made-up feeds, in parts as they arrive: late lines, repeated records, orders of which only one side is known.
+LINES = [[_line(1, 0), _line(2, 5), _line(2, 5)], [_line(3, 10), _line(6, None), _line(7, 11)], [_line(4, 60), _line(1, 3)], [_line(5, 90), _line(2, 2)], [_line(8, 61)]]
+RECORDS = [[_record(9, 1), _record(2, 34)], [_record(7, 20)], [_record(3, None, "Customer "), _record(3, None, "Customer ")], [_record(1, 50), _record(4, None, "null")], [_record(2, 34)]]
+STATUS = {1: (NINE, 2, "delivered"), 2: (NINE + 2 * MINUTE, 3, "delivered"), 3: (NINE + 10 * MINUTE, 1, "cancelled"), 4: (NINE + 60 * MINUTE, 1, "delivered"),
+          5: (NINE + 90 * MINUTE, 1, "waiting"), 6: (None, 1, "waiting"), 7: (NINE + 11 * MINUTE, 1, "delivered"), 8: (NINE + 61 * MINUTE, 1, "waiting"), 9: (None, 0, "delivered")}
+# Order 4 is due exactly when the latest order was placed; order 2's earlier line makes its pickup late.
+LATE = {1: 0, 2: 2, 4: 60}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [2, 0, 4, 1, 3]])
+def test_orders_followed_from_two_feeds_in_any_order_and_across_restarts(spark, tmp_path, order):
+    for step, part in enumerate(order):
+        lines = _feed(tmp_path, "customer_orders", LINES[part], step)
+        records = _feed(tmp_path, "runner_orders", RECORDS[order[-1 - step]], step)
+        status = ST.order_status_stream(spark, lines, records, str(tmp_path / "status"), files_per_batch=1)
+        late = ST.late_pickup_alerts(spark, lines, records, str(tmp_path / "late"), files_per_batch=1)
+    assert {r.order_id: tuple(r)[1:] for r in status.collect()} == STATUS
+    got = late.collect()
+    assert {r.order_id: r.order_time for r in got} == {o: NINE + m * MINUTE for o, m in LATE.items()} and len(got) == len(LATE)
+    assert all(r.due_time - r.order_time == 30 * MINUTE for r in got)
+
+
+def test_alert_is_raised_without_news_of_its_order_and_withdrawn_later(spark, tmp_path):
+    lines, records, work = _feed(tmp_path, "customer_orders", [_line(1, 0)], 0), _feed(tmp_path, "runner_orders", [], 0), str(tmp_path / "w")
+    run = lambda: [r.order_id for r in ST.late_pickup_alerts(spark, lines, records, work).collect()]
+    assert run() == []
+    _feed(tmp_path, "customer_orders", [_line(2, 30)], 1)
+    assert run() == [1]
+    assert run() == [1]
+    _feed(tmp_path, "runner_orders", [_record(1, 29)], 1)
+    assert run() == []
+    steps = spark.read.parquet(f"{work}/changes").orderBy("batch_id").collect()
+    assert [(s.order_id, s.stands) for s in steps] == [(1, True), (1, False)]
+
+
+@pytest.mark.parametrize("run", [ST.order_volume_stream_job, ST.ledger_balance_stream_job, ST.order_status_stream_job, ST.late_pickup_alerts_job])
+def test_streams_over_empty_tables(spark, tmp_path, small_dir, run):
+    for table in ("customer_orders", "runner_orders", "customer_transactions"):
+        spark.read.parquet(table_path(small_dir, table)).limit(0).write.parquet(table_path(str(tmp_path), table))
+    assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_stored_tables_of_two_folders_stay_apart(spark, small_dir, tmp_path):
+    for table in ("customer_orders", "runner_ratings"):
+        spark.read.parquet(table_path(small_dir, table)).limit(7).write.parquet(table_path(str(tmp_path), table))
+    for job in (D.clean_customer_orders_job, loads.ratings_load_job):
+        first = job(spark, small_dir)
+        n = first.count()
+        assert job(spark, str(tmp_path)).count() == 7
+        assert first.count() == n > 7

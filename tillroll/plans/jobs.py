@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.sinks import job_root, write_table
+from tillroll.sources.sinks import source_root, write_table
 from tillroll.sources.tables import read_tables
 
 
@@ -25,12 +25,12 @@ def tables_job(fn: Callable[..., DataFrame], *names: str, **params) -> Callable[
 def stored_job(fn: Callable[..., DataFrame], name: str, *names: str, partition_by: str | None = None) -> Callable[[SparkSession, str], DataFrame]:
     """Like :func:`tables_job`, but the result is stored as table ``name`` under the shared folder and read back.
 
-    A rerun replaces the stored table.
+    Each source folder has a stored table of its own, which a rerun replaces.
     """
 
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         result = fn(*read_tables(spark, tables_dir, *names))
-        table = write_table(result, f"{job_root(spark, 'tables')}/{name}", [partition_by] if partition_by else None)
+        table = write_table(result, f"{source_root(spark, 'tables', tables_dir)}/{name}", [partition_by] if partition_by else None)
         return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in result.schema])
 
     job.__name__ = job.__qualname__ = f"{fn.__name__}_job"

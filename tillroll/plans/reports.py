@@ -18,7 +18,7 @@ from tillroll.plans import loyalty as L
 from tillroll.plans import recipes as R
 from tillroll.plans import retail as RT
 from tillroll.plans import subscriptions as S
-from tillroll.sources.sinks import job_root, write_answers, write_table
+from tillroll.sources.sinks import source_root, write_answers, write_table
 from tillroll.sources.tables import read_table
 
 
@@ -68,6 +68,7 @@ def delivery_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
         "courier_customer_distance": D.customer_distance(co, ro),
         "courier_duration_range": D.duration_range(co, ro),
         "courier_speed": D.speed(co, ro),
+        "courier_speed_by_week": D.speed_by_week(runners, ro),
         "courier_success_rate": D.success_rate(ro),
         "recipe_standard_ingredients": R.standard_ingredients(recipes, toppings),
         "recipe_top_extra": R.top_extra(co, toppings),
@@ -85,9 +86,9 @@ def delivery_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
 
 
 def subscription_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Store the plan-detail view, then answer every subscription question from one stored snapshot."""
+    """Store the plan history with names and prices for analysts, then answer every subscription question from one snapshot."""
     subs = write_table(read_table(spark, tables_dir, "subscriptions"), f"{out_dir}/_snapshot/subscriptions")
-    S.plan_details(subs).createOrReplaceTempView("subscription_details")
+    write_table(S.plan_details(subs), f"{out_dir}/_snapshot/subscription_details")
     answers = {
         "subs_trial_starts": S.trial_starts(subs),
         "subs_customer_journey": S.customer_journey(subs),
@@ -102,6 +103,8 @@ def subscription_report(spark: SparkSession, tables_dir: str, out_dir: str) -> D
         "subs_days_to_annual": S.days_to_annual(subs),
         "subs_days_to_annual_buckets": S.days_to_annual_buckets(subs),
         "subs_downgrades": S.downgrades(subs),
+        "subs_trial_funnel": S.trial_funnel(subs),
+        "subs_cohort_retention": S.cohort_retention(subs),
     }
     return write_answers(spark, answers, out_dir)
 
@@ -110,7 +113,7 @@ def bank_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame
     """Store the monthly closing balances, then answer every node and ledger question."""
     nodes = write_table(read_table(spark, tables_dir, "customer_nodes"), f"{out_dir}/_snapshot/customer_nodes")
     txns = write_table(read_table(spark, tables_dir, "customer_transactions"), f"{out_dir}/_snapshot/customer_transactions")
-    B.region_nodes(nodes).createOrReplaceTempView("region_customer_nodes")
+    write_table(B.region_nodes(nodes), f"{out_dir}/_snapshot/region_customer_nodes")
     balances = write_table(B.closing_balance(txns), f"{out_dir}/ledger_closing_balance")
     stored = spark.createDataFrame([("ledger_closing_balance", balances.count())], "query string, rows bigint")
     answers = {
@@ -151,7 +154,7 @@ def retail_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
 def _shared(runner, job: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return runner(spark, tables_dir, job_root(spark, job))
+        return runner(spark, tables_dir, source_root(spark, job, tables_dir))
 
     run.__name__ = f"{runner.__name__}_job"
     run.__doc__ = f"Run :func:`{runner.__name__}` with output under the session's shared folder (``spark.checkpoint.dir``)."
@@ -201,6 +204,8 @@ SUBSCRIPTION_REPORT_SQL = _counts_sql({
     "subs_days_to_annual": S.DAYS_TO_ANNUAL_SQL,
     "subs_days_to_annual_buckets": S.DAYS_TO_ANNUAL_BUCKETS_SQL,
     "subs_downgrades": S.DOWNGRADES_SQL,
+    "subs_trial_funnel": S.TRIAL_FUNNEL_SQL,
+    "subs_cohort_retention": S.COHORT_RETENTION_SQL,
 })
 
 BANK_REPORT_SQL = _counts_sql({

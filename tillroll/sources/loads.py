@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillroll.sources.sinks import source_root
 from tillroll.sources.tables import RAW_SCHEMAS, check_complete, check_files, declared_schema, table_path
 
 
@@ -77,16 +78,12 @@ def load_ratings(spark: SparkSession, batch_paths: list[str], table_dir: str, re
 
 def load_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the twelve raw tables of ``tables_dir`` under the session's shared folder."""
-    from tillroll.sources.sinks import job_root
-
-    return load_raw_tables(spark, tables_dir, job_root(spark, "raw_tables"))
+    return load_raw_tables(spark, tables_dir, source_root(spark, "raw_tables", tables_dir))
 
 
 def ratings_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the ratings table under the shared folder from the ratings file of ``tables_dir`` (one batch)."""
-    from tillroll.sources.sinks import job_root
-
-    return load_ratings(spark, [table_path(tables_dir, "runner_ratings")], job_root(spark, "runner_ratings"))
+    return load_ratings(spark, [table_path(tables_dir, "runner_ratings")], source_root(spark, "runner_ratings", tables_dir))
 
 
 # DuckDB statements stating what the loaders return.

@@ -9,6 +9,7 @@ one cut short by a stop, and rerunning a job replaces any partial answer.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,6 +37,16 @@ def job_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tillroll/{job}"
 
 
+def source_root(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Where ``job`` keeps what it makes from the tables of one source folder.
+
+    Each source folder gets its own place, so a run over one never replaces the tables made from another, and a
+    rerun over the same folder finds its earlier ones.
+    """
+    digest = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{job_root(spark, job)}/{digest}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` at ``path``, replacing earlier output, and return a reader of the stored copy."""
     w = df.write.mode("overwrite")

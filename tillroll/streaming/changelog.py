@@ -1,49 +1,63 @@
-"""Exactly-once upserts from a streaming aggregation into a change log.
+"""Exactly-once upserts from a stream of updates into a change log.
 
-A streaming ``groupBy`` in update mode emits, per micro-batch, the new value
-of every key the batch touched. Each batch is stored in its own partition
+A stateful stream in update mode emits, per micro-batch, the new value of
+every key the batch touched. Each batch is stored in its own partition
 ``batch_id=<n>`` with dynamic partition overwrite, so a batch that Spark
 replays after a failure replaces its own partition instead of adding rows.
 Reading the current table keeps, per key, the value from the latest batch.
 State lives in the query's checkpoint, so a restart resumes where the last
 committed batch ended.
 
-So that reads do not slow down as batches pile up, :func:`compact` stores
-the current table as a snapshot ``upto=<last batch>`` in a new folder after
-each run; readers then take the newest finished snapshot plus only the
-batches after it, which partition pruning on ``batch_id`` skips to.
+So that reads do not slow down as batches pile up, each run ends by storing
+the current table as a snapshot ``upto=<last batch>`` in a new folder;
+readers then take the newest finished snapshot plus only the batches after
+it, which partition pruning on ``batch_id`` skips to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
 
 
-def run_to_changelog(updates: DataFrame, sink_dir: str, checkpoint_dir: str, name: str) -> None:
-    """Run a streaming aggregation over everything available now and store its updates by batch."""
+def keep_current(updates: DataFrame, work_dir: str, keys: list[str], name: str) -> DataFrame:
+    """Run a stream of updates over everything available now and return the latest row of every key.
+
+    ``work_dir`` holds the checkpoint, the change log and its snapshots. A stream without any row gives an empty
+    table with the columns of ``updates``.
+    """
+    spark, log_dir, schema = updates.sparkSession, f"{work_dir}/changes", updates.schema
+    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
+    spark.createDataFrame([], with_batch).write.mode("append").partitionBy(BATCH).parquet(log_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(sink_dir))
+         .partitionBy(BATCH).parquet(log_dir))
 
     query = (
         updates.writeStream.queryName(name).outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
+    snapshots = f"{work_dir}/snapshots"
+    log = spark.read.schema(with_batch).parquet(log_dir)
+    last, upto = log.agg(F.max(BATCH)).first()[0], _latest_snapshot(spark, snapshots)
+    if last is not None and last != upto:
+        _latest(log, keys, snapshots, upto).write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
+        upto = last
+    return _latest(log, keys, snapshots, upto)
+
 
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | None:
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str) -> int | None:
     """The batch id of the newest finished snapshot under ``snapshot_dir``, if any."""
-    if not snapshot_dir:
-        return None
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(snapshot_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,20 +71,11 @@ def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | Non
     return max(done) if done else None
 
 
-def current(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str], snapshot_dir: str | None = None) -> DataFrame:
-    """The latest stored value of every key: one partial aggregate over the newest snapshot and later batches."""
-    log = spark.read.parquet(sink_dir)
-    upto = _latest_snapshot(spark, snapshot_dir)
+def _latest(log: DataFrame, keys: list[str], snapshot_dir: str, upto: int | None) -> DataFrame:
+    """The latest row of every key: one partial aggregate over the newest snapshot and later batches."""
+    columns = [c for c in log.columns if c != BATCH]
     if upto is not None:
-        snap = spark.read.parquet(f"{snapshot_dir}/upto={upto}").withColumn(BATCH, F.lit(upto).cast("bigint"))
-        log = snap.unionByName(log.filter(F.col(BATCH) > upto).select(*keys, *values, BATCH))
-    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def compact(spark: SparkSession, sink_dir: str, snapshot_dir: str, keys: list[str], values: list[str]) -> None:
-    """Store the current table as ``snapshot_dir/upto=<last batch>`` unless that snapshot already exists."""
-    last = spark.read.parquet(sink_dir).agg(F.max(BATCH)).first()[0]
-    if last is None or last == _latest_snapshot(spark, snapshot_dir):
-        return
-    current(spark, sink_dir, keys, values, snapshot_dir).write.mode("overwrite").parquet(f"{snapshot_dir}/upto={last}")
+        snap = log.sparkSession.read.schema(log.drop(BATCH).schema).parquet(f"{snapshot_dir}/upto={upto}")
+        log = snap.withColumn(BATCH, F.lit(upto).cast("bigint")).unionByName(log.filter(F.col(BATCH) > upto))
+    latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col(BATCH)).alias("_v")
+    return log.groupBy(*keys).agg(latest).select(*[c if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -1,23 +1,27 @@
-"""Streaming jobs over order lines and ledger entries read from a landing folder.
+"""Streaming jobs over order lines, courier records and ledger entries read from landing folders.
 
 Files are read in arrival order, all that have arrived at once unless ``files_per_batch`` limits a batch.
-No watermark is set: a row may arrive after rows of later periods and must
-still change its own period, so the aggregation state keeps every key (hours
-of order volume, customer-months of the ledger), which is bounded by the
-keys themselves rather than by the number of rows.
+Late rows are never dropped: a row may arrive after rows of later periods and must still change its own period,
+so the state keeps every key (hours of order volume, customer-months of the ledger, orders), which is bounded by
+the keys themselves rather than by the number of rows.
 """
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillroll.functions.sql import missing_sql
 from tillroll.operators.balances import running_balance, signed_amount
-from tillroll.sources.sinks import job_root
+from tillroll.plans.delivery import clean_runner_orders
+from tillroll.sources.sinks import source_root
 from tillroll.sources.tables import declared_schema
-from tillroll.streaming.changelog import compact, current, run_to_changelog
+from tillroll.streaming.changelog import keep_current
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
@@ -40,9 +44,7 @@ def order_volume_stream(
         .groupBy(F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("pizza_count"))
     )
-    run_to_changelog(counts, f"{work_dir}/changes", f"{work_dir}/checkpoint", "order_volume")
-    compact(spark, f"{work_dir}/changes", f"{work_dir}/snapshots", ["hour_start"], ["pizza_count"])
-    return current(spark, f"{work_dir}/changes", ["hour_start"], ["pizza_count"], f"{work_dir}/snapshots")
+    return keep_current(counts, work_dir, ["hour_start"], "order_volume")
 
 
 def ledger_balance_stream(
@@ -58,22 +60,109 @@ def ledger_balance_stream(
     net = entries.groupBy("customer_id", F.month("txn_date").alias("txn_month")).agg(
         F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).cast("bigint").alias("net_transaction")
     )
-    run_to_changelog(net, f"{work_dir}/changes", f"{work_dir}/checkpoint", "ledger_balance")
-    keys = ["customer_id", "txn_month"]
-    compact(spark, f"{work_dir}/changes", f"{work_dir}/snapshots", keys, ["net_transaction"])
-    latest = current(spark, f"{work_dir}/changes", keys, ["net_transaction"], f"{work_dir}/snapshots")
+    latest = keep_current(net, work_dir, ["customer_id", "txn_month"], "ledger_balance")
     out = running_balance(latest, "customer_id", "txn_month", "net_transaction")
     return out.select("customer_id", "txn_month", "net_transaction", F.col("closing_balance").cast("bigint"))
 
 
-def _work_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """State and change log of ``job`` over one source folder, under the session's shared folder.
+def order_status_stream(
+    spark: SparkSession, orders_dir: str, runner_orders_dir: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Which orders still wait, were delivered or cancelled, from streamed order lines and courier records.
 
-    Each source folder gets its own checkpoint, so a stream over one folder
-    never counts the files of another; rerunning over the same folder resumes.
+    Both feeds are one stream of facts about orders, so an order has a single state, whichever side comes first:
+    its earliest time, its pizzas, and whether a courier record says that it was delivered. Each of these is the
+    same for any order of arrival, and a repeated courier record changes none.
     """
-    digest = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{job_root(spark, job)}/{digest}"
+    lines = _stream(spark, orders_dir, "customer_orders", files_per_batch).select(
+        "order_id", "order_time", F.lit(1).alias("pizza"), F.lit(0).alias("record")
+    )
+    records = clean_runner_orders(_stream(spark, runner_orders_dir, "runner_orders", files_per_batch)).select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"), F.lit(0).alias("pizza"),
+        F.when(F.col("cancellation").isNull(), 2).otherwise(1).alias("record"),
+    )
+    state = lines.union(records).groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.sum("pizza").alias("pizza_count"), F.max("record").alias("record")
+    )
+    status = F.when(F.col("record") == 2, "delivered").when(F.col("record") == 1, "cancelled").otherwise("waiting")
+    return keep_current(state.select("order_id", "order_time", "pizza_count", status.alias("status")), work_dir, ["order_id"], "order_status")
+
+
+def _micros(t: Column) -> Column:
+    """Microseconds since 1970 of a zone-free time, whatever the session's time zone."""
+    minutes = (F.datediff(t, F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
+def _time(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+class _PickupWatch:
+    """Follows one order: says when an alert is to be raised, moved to another time, or withdrawn.
+
+    The state is the order's earliest time, its earliest pickup, whether it has courier records, whether any of them
+    is not cancelled, and the time of the order for which an alert stands. All times are in microseconds.
+    """
+
+    STATE = "placed long, picked long, handed boolean, open boolean, alerted long"
+
+    def __init__(self, limit: dt.timedelta):
+        self.limit = limit // dt.timedelta(microseconds=1)
+
+    def __call__(self, key: tuple, facts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        placed, picked, handed, is_open, alerted = state.get if state.exists else (None, None, False, False, None)
+        if not state.hasTimedOut:
+            for f in facts:
+                # Numbers with gaps arrive as floats, which hold microseconds exactly for the next two centuries.
+                placed = min([int(x) for x in (placed, *f["placed"].tolist()) if x is not None and x == x], default=None)
+                picked = min([int(x) for x in (picked, *f["picked"].tolist()) if x is not None and x == x], default=None)
+                records = f["record"].tolist()
+                handed, is_open = handed or 1 in records or 2 in records, is_open or 2 in records
+        waits = placed is not None and (is_open or not handed) and (picked is None or picked > placed + self.limit)
+        late = False
+        if waits:
+            due_ms = (placed + self.limit) // 1000
+            late = due_ms <= state.getCurrentWatermarkMs()
+            if not late:
+                # A timer ends when the clock has passed it, so that this one ends once the clock has reached due_ms.
+                state.setTimeoutTimestamp(due_ms - 1)
+        stands = placed if late else None
+        state.update((placed, picked, handed, is_open, stands))
+        if stands != alerted:
+            yield pd.DataFrame({"order_id": [key[0]], "placed": [placed], "stands": [late]})
+
+
+def late_pickup_alerts(
+    spark: SparkSession, orders_dir: str, runner_orders_dir: str, work_dir: str,
+    limit: dt.timedelta = dt.timedelta(minutes=30), files_per_batch: int | None = None,
+) -> DataFrame:
+    """Orders that no courier had picked up ``limit`` after they were placed, one alert each.
+
+    The clock is the latest time of any order. Each waiting order sets a timer on it, so an alert is raised once its
+    due time has passed, without another row of that order. Cancelled orders, and those picked up in time, raise
+    none, and withdraw theirs if that is only known later. Alerts that stand are returned; the change log under
+    ``work_dir`` holds each step.
+    """
+    lines = _stream(spark, orders_dir, "customer_orders", files_per_batch).select(
+        "order_id", _micros(F.col("order_time")).alias("placed"), F.lit(None).cast("long").alias("picked"), F.lit(0).alias("record")
+    )
+    records = clean_runner_orders(_stream(spark, runner_orders_dir, "runner_orders", files_per_batch)).select(
+        "order_id", F.lit(None).cast("long").alias("placed"), _micros(F.col("pickup_time")).alias("picked"),
+        F.when(F.col("cancellation").isNull(), 2).otherwise(1).alias("record"),
+    )
+    # Spark leaves out rows that are behind the clock. So the times that move it travel in rows of their own, which
+    # say nothing else, and the facts have no time to be late by.
+    moves = F.when(F.col("placed").isNotNull(), F.array(F.lit(None).cast("timestamp"), F.timestamp_micros("placed"))).otherwise(F.array(F.lit(None).cast("timestamp")))
+    timed = lines.union(records).withColumn("clock", F.explode(moves))
+    fact = lambda c: F.when(F.col("clock").isNull(), F.col(c)).alias(c)
+    facts = timed.select("order_id", fact("placed"), fact("picked"), fact("record"), "clock").withWatermark("clock", "0 seconds")
+    steps = facts.groupBy("order_id").applyInPandasWithState(
+        _PickupWatch(limit), "order_id long, placed long, stands boolean", _PickupWatch.STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    placed = _time(F.col("placed"))
+    alerts = steps.select("order_id", placed.alias("order_time"), (placed + F.lit(limit)).alias("due_time"), "stands")
+    return keep_current(alerts, work_dir, ["order_id"], "late_pickups").filter("stands").drop("stands")
 
 
 def _table_files(tables_dir: str, table: str) -> str:
@@ -83,16 +172,40 @@ def _table_files(tables_dir: str, table: str) -> str:
 
 def order_volume_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order lines of ``tables_dir`` with state under the session's shared folder."""
-    work = _work_dir(spark, "order_volume_stream", tables_dir)
+    work = source_root(spark, "order_volume_stream", tables_dir)
     return order_volume_stream(spark, _table_files(tables_dir, "customer_orders"), work)
 
 
 def ledger_balance_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ledger of ``tables_dir`` with state under the session's shared folder."""
-    work = _work_dir(spark, "ledger_balance_stream", tables_dir)
+    work = source_root(spark, "ledger_balance_stream", tables_dir)
     return ledger_balance_stream(spark, _table_files(tables_dir, "customer_transactions"), work)
 
 
+def order_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order lines and courier records of ``tables_dir`` with state under the session's shared folder."""
+    work = source_root(spark, "order_status_stream", tables_dir)
+    return order_status_stream(spark, _table_files(tables_dir, "customer_orders"), _table_files(tables_dir, "runner_orders"), work)
+
+
+def late_pickup_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts over the order lines and courier records of ``tables_dir`` with state under the session's shared folder."""
+    work = source_root(spark, "late_pickup_alerts", tables_dir)
+    return late_pickup_alerts(spark, _table_files(tables_dir, "customer_orders"), _table_files(tables_dir, "runner_orders"), work)
+
+
 # DuckDB statements stating what the streams hold once every file has been read.
 ORDER_VOLUME_SQL = """SELECT CAST(date_trunc('hour', order_time) AS TIMESTAMP) AS hour_start, CAST(COUNT(*) AS BIGINT) AS pizza_count
 FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1"""
+ORDER_STATUS_SQL = f"""WITH o AS (SELECT order_id, MIN(order_time) AS order_time, COUNT(*) AS n FROM customer_orders GROUP BY 1),
+r AS (SELECT order_id, bool_or({missing_sql('cancellation')} IS NULL) AS delivered FROM runner_orders GROUP BY 1)
+SELECT order_id, o.order_time, CAST(coalesce(o.n, 0) AS BIGINT) AS pizza_count,
+       CASE WHEN r.delivered THEN 'delivered' WHEN r.order_id IS NOT NULL THEN 'cancelled' ELSE 'waiting' END AS status
+FROM o FULL JOIN r USING (order_id)"""
+LATE_PICKUPS_SQL = f"""WITH o AS (SELECT order_id, MIN(order_time) AS order_time FROM customer_orders GROUP BY 1 HAVING MIN(order_time) IS NOT NULL),
+r AS (SELECT order_id, bool_and({missing_sql('cancellation')} IS NOT NULL) AS cancelled,
+             MIN(try_cast({missing_sql('pickup_time')} AS TIMESTAMP)) AS picked FROM runner_orders GROUP BY 1)
+SELECT o.order_id, o.order_time, o.order_time + INTERVAL 30 MINUTE AS due_time
+FROM o LEFT JOIN r USING (order_id)
+WHERE o.order_time + INTERVAL 30 MINUTE <= (SELECT MAX(order_time) FROM customer_orders)
+  AND NOT coalesce(r.cancelled, FALSE) AND NOT coalesce(r.picked <= o.order_time + INTERVAL 30 MINUTE, FALSE)"""
