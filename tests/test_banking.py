@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same, duckdb_rows
@@ -23,6 +25,8 @@ CASES = [
     (B.monthly_balance_filled_job, B.MONTHLY_BALANCE_FILLED_SQL),
     (B.customer_profile_job, B.CUSTOMER_PROFILE_SQL),
     (B.negative_balance_days_job, B.NEGATIVE_BALANCE_DAYS_SQL),
+    (B.month_end_holdings_job, B.MONTH_END_HOLDINGS_SQL),
+    (B.growth_by_region_job, B.GROWTH_BY_REGION_SQL),
 ]
 
 
@@ -122,3 +126,22 @@ def test_long_averages_reach_back_over_many_months(spark):
     rows = B.data_allocation_options(df, average_days=150).filter("allocation_option like 'average%'").collect()
     got = {r.month_start.month: float(r.data_required) for r in rows}
     assert got[2] == round(100 * 31 / 150, 2) and all(got[m] == 100 for m in range(6, 13))
+
+
+def test_holdings_by_hand(spark):
+    d = dt.date
+    # Made-up allocations: customer 1 moves on 10 March and is on two nodes in May, one of them given twice;
+    # customer 2 has no entries; customer 3's allocation has no end.
+    nodes = [
+        (1, 1, 1, d(2020, 1, 5), d(2020, 3, 9)), (1, 1, 2, d(2020, 3, 10), d(9999, 12, 31)), (1, None, 3, d(2020, 5, 31), d(2020, 5, 31)),
+        (1, None, 3, d(2020, 5, 1), d(2020, 6, 1)), (2, 1, 1, d(2019, 1, 1), d(2020, 2, 28)), (3, 2, 1, d(2020, 1, 1), None),
+    ]
+    # The ledger runs from January to May; customer 1 is idle in February and April.
+    ledger = [(1, d(2020, 1, 7), "deposit", 100), (1, d(2020, 3, 31), "purchase", 130), (1, d(2020, 5, 2), "deposit", None), (3, d(2020, 5, 9), None, 5), (1, None, "deposit", 9)]
+    n = spark.createDataFrame(nodes, "customer_id bigint, region_id int, node_id int, start_date date, end_date date")
+    t = spark.createDataFrame(ledger, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    got = {(r.month_end.month, r.region_id, r.node_id): (r.customers, r.total_balance) for r in B.month_end_holdings(n, t).collect()}
+    assert got == {
+        (1, 1, 1): (2, 100), (2, 1, 1): (1, 100), (3, 1, 2): (1, -30), (4, 1, 2): (1, -30), (5, 1, 2): (1, -30), (5, None, 3): (1, -30),
+    }
+    assert B.month_end_holdings(n, t.limit(0)).collect() == []

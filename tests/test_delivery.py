@@ -1,7 +1,14 @@
+import math
+from collections import Counter
+from decimal import Decimal
+from itertools import combinations
+
 import pytest
 
 from tests.compare import assert_same
+from tillroll.plans import audit
 from tillroll.plans import delivery as D
+from tillroll.plans import recipes as R
 
 CASES = [
     (D.speed_by_week_job, D.SPEED_BY_WEEK_SQL),
@@ -29,6 +36,10 @@ CASES = [
     (D.speed_job, D.SPEED_SQL),
     (D.success_rate_job, D.SUCCESS_RATE_SQL),
     (D.rating_distribution_job, D.RATING_DISTRIBUTION_SQL),
+    (D.customer_profile_job, D.CUSTOMER_PROFILE_SQL),
+    (D.fleet_peak_load_job, D.FLEET_PEAK_LOAD_SQL),
+    (R.monthly_profit_job, R.MONTHLY_PROFIT_SQL),
+    (audit.reference_audit_job, audit.REFERENCE_AUDIT_SQL),
     (D.weekday_hour_volume_job, D.WEEKDAY_HOUR_VOLUME_SQL),
 ]
 
@@ -39,8 +50,6 @@ def test_matches_sql(spark, table_dir, job, sql):
 
 
 def test_rating_distribution_by_hand(spark):
-    from decimal import Decimal
-
     # made-up feeds: a repeated runner row, a repeated rating, ratings 0 and 6, a NULL rating, an unassigned order
     ro = spark.createDataFrame(
         [(1, 7, None, None, None, None), (1, 7, None, None, None, None), (2, 7, None, None, None, "customer"), (3, 8, None, None, None, None)],
@@ -55,3 +64,33 @@ def test_rating_distribution_by_hand(spark):
         7: (3, 0, 1, 0, 0, 2, 1, 0, Decimal("4.00")),
         8: (0, 0, 0, 0, 0, 0, 1, 1, None),
     }
+
+
+def test_fleet_load_by_hand(spark):
+    # Made-up trips: courier 1 has two at once, 2 leaves as 3 returns, and 1 is out past midnight.
+    trips = [(1, "2021-05-01 10:00:00", "30 min"), (1, "2021-05-01 10:10:00", "40"), (3, "2021-05-01 10:00:00", "20"), (2, "2021-05-01 10:20:00", "5"),
+             (1, "2021-05-01 23:50:00", "20"), (2, "2021-05-02 00:05:00", "0"), (4, "2021-05-02 00:10:00", "1")]
+    rows = [(i, r, p, "1km", d, None) for i, (r, p, d) in enumerate(trips)] * 2 + [(9, 5, "2021-05-01 10:05:00", "1km", "9", "customer")]
+    table = spark.createDataFrame(rows, "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, cancellation string")
+    got = {(str(r.day), r.peak_couriers, str(r.peak_start)) for r in D.fleet_peak_load(table).collect()}
+    assert got == {("2021-05-01", 2, "2021-05-01 10:00:00"), ("2021-05-02", 1, "2021-05-02 00:00:00")}
+
+
+@pytest.mark.parametrize("min_share", ["0.001", "0.25"])
+def test_topping_combinations_are_all_frequent_sets(spark, table_dir, min_share):
+    toppings = {r.topping_id: r.topping_name for r in spark.read.parquet(f"{table_dir}/pizza_toppings.parquet").collect()}
+    lines = D.clean_customer_orders(spark.read.parquet(f"{table_dir}/customer_orders.parquet")).filter("extras is not null").collect()
+    # A few made-up lines with many toppings, one of them with an id that does not exist.
+    made = [[1, 2, 3, 4, 5, 5, 99], [4, 3, 2, 1], [99]] * 20
+    baskets = [b for b in (set(x) & set(toppings) for x in [*(r.extras for r in lines), *made]) if b]
+    times = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in combinations(sorted(b), k))
+    n = len(baskets)
+    want = {}
+    for s, k in times.items():
+        if len(s) > 1 and Decimal(k) >= n * Decimal(min_share):
+            want[",".join(map(str, s))] = (", ".join(toppings[t] for t in s), k, pytest.approx(k / n), pytest.approx(k / n / math.prod(times[t,] / n for t in s)))
+    extra = spark.createDataFrame([(x,) for x in made], "extras array<int>").selectExpr("0L order_id", "0L customer_id", "0 pizza_id", "extras exclusions", "extras", "timestamp_ntz'2021-01-01' order_time")
+    orders = D.clean_customer_orders(spark.read.parquet(f"{table_dir}/customer_orders.parquet")).union(extra)
+    got = R.topping_combinations(orders, spark.read.parquet(f"{table_dir}/pizza_toppings.parquet"), min_share).collect()
+    assert {r.topping_ids: tuple(r)[1:] for r in got} == want and len(got) == len(want)
+    assert R.topping_combinations(orders.limit(0), spark.read.parquet(f"{table_dir}/pizza_toppings.parquet")).collect() == []

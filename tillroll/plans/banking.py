@@ -55,8 +55,8 @@ def active_node_transactions(transactions: DataFrame, nodes: DataFrame) -> DataF
 
     A range join written as an equi-join: allocations are spread over the
     calendar months they cover (open ends clipped to the last ledger date),
-    entries are keyed by their month, the pair (customer, month) is joined
-    with hot keys salted, and the exact date test runs after.
+    entries are keyed by their month, the pair (customer, month) is joined,
+    and the exact date test runs after.
     """
     last_txn = transactions.select(F.max("txn_date")).scalar()
     live = nodes.filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
@@ -262,6 +262,51 @@ def customer_profile(nodes: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def month_end_holdings(nodes: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Customers and money on each bank node at every month end that the ledger spans.
+
+    Allocations are spread over the month ends they cover. A balance holds from its month until the customer's next
+    month with entries, so idle months carry it forward; customers without entries hold nothing. Both sides have at
+    most one row per customer, month and node, however many entries a customer has.
+    """
+    span = transactions.select(F.struct(F.trunc(F.min("txn_date"), "month").alias("first"), F.trunc(F.max("txn_date"), "month").alias("last"))).scalar()
+    every_month = F.expr("INTERVAL 1 MONTH")
+    held = nodes.filter("start_date is not null and end_date is not null").withColumn("s", span).filter("s.first is not null").select(
+        "customer_id", "region_id", "node_id",
+        F.greatest(F.trunc("start_date", "month"), "s.first").alias("lo"),
+        F.add_months(F.trunc(F.date_add(F.least("end_date", F.last_day("s.last")), 1), "month"), -1).alias("hi"),
+    ).filter("lo <= hi")
+    held = held.select("customer_id", "region_id", "node_id", F.explode(F.sequence("lo", "hi", every_month)).alias("month")).distinct()
+
+    amount = signed_amount(F.col("txn_type"), F.col("txn_amount"))
+    net = transactions.filter("txn_date is not null").groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(F.sum(amount).alias("net"))
+    later = Window.partitionBy("customer_id").orderBy("month")
+    balances = running_balance(net, "customer_id", "month", "net", "balance").withColumn("next", F.lead("month").over(later)).withColumn("s", span)
+    until = F.coalesce(F.add_months("next", -1), F.col("s.last"))
+    balances = balances.select("customer_id", "balance", F.explode(F.sequence("month", until, every_month)).alias("month"))
+    return held.join(balances, ["customer_id", "month"], "left").groupBy(F.last_day("month").alias("month_end"), "region_id", "node_id").agg(
+        F.count("*").alias("customers"), F.coalesce(F.sum("balance"), F.lit(0)).cast("bigint").alias("total_balance")
+    )
+
+
+def growth_by_region(transactions: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Share of ledger customers whose balance grew over 5%, per region they were ever allocated in and for all.
+
+    A customer with several regions counts in each; one without any known region counts as ``unknown``.
+    """
+    per = _opening_and_last(closing_balance(transactions))
+    growth = round_ratio((F.col("last") - F.col("opening")) * 100, F.col("opening"), 2)
+    per = per.select("customer_id", F.coalesce(growth > GROWTH_THRESHOLD, F.lit(False)).alias("grew"))
+    regions = region_nodes(nodes).groupBy("customer_id").agg(F.collect_set("region_name").alias("regions"))
+    names = F.concat(F.coalesce("regions", F.array(F.lit("unknown"))), F.array(F.lit("all")))
+    placed = per.join(regions, "customer_id", "left").select("grew", F.explode(names).alias("region_name"))
+    return placed.groupBy("region_name").agg(F.count("*").alias("customers"), F.count_if("grew").alias("grown")).select(
+        "region_name", "customers", "grown", (100 * F.col("grown") / F.col("customers")).alias("growth_pct")
+    )
+
+
+month_end_holdings_job = tables_job(month_end_holdings, "customer_nodes", "customer_transactions")
+growth_by_region_job = tables_job(growth_by_region, "customer_transactions", "customer_nodes")
 region_nodes_job = tables_job(region_nodes, "customer_nodes")
 node_transactions_job = tables_job(node_transactions, "customer_transactions", "customer_nodes")
 region_transactions_job = tables_job(region_transactions, "customer_transactions", "customer_nodes")
@@ -473,3 +518,17 @@ b AS (SELECT days.customer_id, days.day, r.bal FROM days ASOF JOIN r ON days.cus
 SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month_start,
        CAST(COUNT(*) FILTER (WHERE bal < 0) AS BIGINT) AS days_below_zero, CAST(MIN(bal) AS BIGINT) AS lowest_balance
 FROM b GROUP BY 1, 2"""
+
+MONTH_END_HOLDINGS_SQL = f"""WITH ends AS (SELECT last_day(CAST(m AS DATE)) AS month_end FROM
+    (SELECT unnest(generate_series(date_trunc('month', MIN(txn_date)), date_trunc('month', MAX(txn_date)), INTERVAL 1 MONTH)) AS m FROM customer_transactions)),
+on_node AS (SELECT DISTINCT month_end, region_id, node_id, customer_id FROM customer_nodes JOIN ends ON month_end BETWEEN start_date AND end_date),
+balance AS (SELECT month_end, customer_id, SUM({SIGNED_SQL}) AS b FROM customer_transactions JOIN ends ON txn_date <= month_end GROUP BY 1, 2)
+SELECT month_end, region_id, node_id, COUNT(*) AS customers, CAST(coalesce(SUM(b), 0) AS BIGINT) AS total_balance
+FROM on_node LEFT JOIN balance USING (month_end, customer_id) GROUP BY 1, 2, 3"""
+GROWTH_BY_REGION_SQL = f"""WITH {REGIONS_SQL}, {CLOSING_CTE},
+per AS (SELECT customer_id, arg_min(closing_balance, txn_month) AS o, arg_max(closing_balance, txn_month) AS l FROM cb GROUP BY 1),
+grew AS (SELECT customer_id, coalesce({round_ratio_sql('(l - o) * 100', 'o')} > 5, FALSE) AS g FROM per),
+known AS (SELECT DISTINCT customer_id, region_name FROM customer_nodes JOIN regions USING (region_id)),
+placed AS (SELECT coalesce(region_name, 'unknown') AS region_name, g FROM grew LEFT JOIN known USING (customer_id) UNION ALL SELECT 'all', g FROM grew)
+SELECT region_name, COUNT(*) AS customers, CAST(COUNT(*) FILTER (g) AS BIGINT) AS grown, 100.0 * COUNT(*) FILTER (g) / COUNT(*) AS growth_pct
+FROM placed GROUP BY 1"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import seconds_between, weekday_name
@@ -292,6 +292,49 @@ def rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFra
     )
 
 
+def customer_profile(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """One row per delivery customer: orders, pizzas, mean distance and mean wait, each delivery weighted once.
+
+    The couriers' rows are summed per order before they meet the customers, so a large order weighs no more.
+    """
+    placed = orders.groupBy("order_id").agg(F.min("order_time").alias("placed"))
+    done = delivered(clean_runner_orders(runner_orders)).distinct().join(placed, "order_id")
+    wait = seconds_between(F.col("placed"), F.col("pickup_time"))
+    trips = done.groupBy("order_id").agg(F.sum("distance").alias("km"), F.count("distance").alias("measured"), F.sum(wait).alias("waited"), F.count(wait).alias("timed"))
+    own = orders.groupBy("customer_id", "order_id").agg(F.count("*").alias("pizzas"), F.max("order_time").alias("last"))
+    return own.join(trips, "order_id", "left").groupBy("customer_id").agg(
+        F.count("*").alias("orders"), F.sum("pizzas").alias("pizzas"), F.count("measured").alias("delivered_orders"), F.max("last").alias("last_order_time"),
+        F.try_divide(F.sum("km").cast("double"), F.sum("measured")).alias("avg_distance"), F.try_divide(F.sum("waited") / 60, F.sum("timed")).alias("avg_wait_minutes"),
+    )
+
+
+def fleet_peak_load(runner_orders: DataFrame) -> DataFrame:
+    """The most couriers out at the same moment of each day, and the first moment with that many.
+
+    Deliveries are cut at midnight, and those of a courier that overlap are joined, so that each counts once. What is
+    then counted through the day is one row per second at most, however many couriers there are.
+    """
+    done = delivered(clean_runner_orders(runner_orders)).filter("runner_id is not null and pickup_time is not null and duration > 0")
+    end = F.timestamp_add("MINUTE", F.col("duration"), F.col("pickup_time"))
+    trips = done.select("runner_id", F.col("pickup_time").alias("start"), end.alias("end"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    days = trips.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date(F.timestamp_add("SECOND", F.lit(-1), F.col("end")))))).groupBy(
+        "runner_id", "day", F.greatest("start", midnight).alias("start")
+    ).agg(F.max(F.least("end", F.date_add("day", 1).cast("timestamp_ntz"))).alias("end"))
+
+    own = Window.partitionBy("runner_id", "day").orderBy("start")
+    before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    out = days.withColumn("shift", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn("shift", F.sum("shift").over(own))
+    shifts = out.groupBy("runner_id", "day", "shift").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    steps = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
+    moments = shifts.select("day", F.inline(steps)).groupBy("day", "at").agg(F.sum("step").alias("step"))
+    load = F.sum("step").over(Window.partitionBy("day").orderBy("at"))
+    top = moments.withColumn("load", load).groupBy("day").agg(F.min(F.struct(-F.col("load"), "at")).alias("top"))
+    return top.select("day", (-F.col("top.col1")).alias("peak_couriers"), F.col("top.at").alias("peak_start"))
+
+
+customer_profile_job = tables_job(customer_profile, "customer_orders", "runner_orders")
+fleet_peak_load_job = tables_job(fleet_peak_load, "runner_orders")
 clean_customer_orders_job = stored_job(clean_customer_orders, "clean_customer_orders", "customer_orders")
 clean_runner_orders_job = stored_job(clean_runner_orders, "clean_runner_orders", "runner_orders")
 order_deliveries_job = tables_job(order_deliveries, "customer_orders", "runner_orders")
@@ -442,3 +485,19 @@ each AS (SELECT o.order_id, o.n, date_diff('second', o.t, MIN(ro.pickup_time)) /
          FROM (SELECT order_id, COUNT(pizza_id) AS n, MIN(CAST(order_time AS TIMESTAMP)) AS t FROM customer_orders GROUP BY 1) o
          JOIN ro ON o.order_id = ro.order_id WHERE ro.pickup_time IS NOT NULL AND o.t IS NOT NULL GROUP BY o.order_id, o.n, o.t)
 SELECT n AS pizza_count, COUNT(*) AS orders, AVG(minutes) AS avg_prep_minutes FROM each GROUP BY n"""
+
+CUSTOMER_PROFILE_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_RUNNERS_CTE},
+placed AS (SELECT order_id, MIN(order_time) AS placed FROM co GROUP BY 1),
+d AS (SELECT DISTINCT * FROM ro WHERE cancellation IS NULL),
+c AS (SELECT customer_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS pizzas, MAX(order_time) AS last_order_time FROM co GROUP BY 1),
+t AS (SELECT customer_id, COUNT(DISTINCT order_id) AS n, CAST(SUM(distance) AS DOUBLE) / COUNT(distance) AS km, AVG(date_diff('second', placed, pickup_time)) / 60 AS wait
+      FROM (SELECT DISTINCT customer_id, order_id FROM co) JOIN d USING (order_id) JOIN placed USING (order_id) GROUP BY 1)
+SELECT c.customer_id, orders, pizzas, coalesce(n, 0) AS delivered_orders, last_order_time, km AS avg_distance, wait AS avg_wait_minutes
+FROM c LEFT JOIN t ON c.customer_id IS NOT DISTINCT FROM t.customer_id"""
+# Couriers out at each moment at which one leaves, and at each midnight, counted directly.
+FLEET_PEAK_LOAD_SQL = f"""WITH {CLEAN_RUNNERS_CTE},
+t AS (SELECT DISTINCT runner_id, pickup_time AS s, pickup_time + duration * INTERVAL 1 MINUTE AS e FROM ro
+      WHERE cancellation IS NULL AND runner_id IS NOT NULL AND pickup_time IS NOT NULL AND duration > 0),
+m AS (SELECT s AS moment FROM t UNION SELECT date_trunc('day', e) FROM t WHERE date_trunc('day', e) > s AND date_trunc('day', e) < e),
+n AS (SELECT moment, COUNT(DISTINCT runner_id) AS load FROM m JOIN t ON s <= moment AND moment < e GROUP BY 1)
+SELECT CAST(moment AS DATE) AS day, MAX(load) AS peak_couriers, arg_max(moment, (load, -epoch_us(moment))) AS peak_start FROM n GROUP BY 1"""

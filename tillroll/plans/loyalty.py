@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.sql import MENU_SQL
@@ -188,7 +188,22 @@ def membership_effect(sales: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def visit_streaks(sales: DataFrame, max_gap: int = 7) -> DataFrame:
+    """Each diner's streaks of visits that follow each other within ``max_gap`` days.
+
+    Sales collapse to one row per diner and day first, so windows are bounded by the calendar.
+    """
+    days = sales.filter("order_date is not null").groupBy("customer_id", "order_date").agg(F.sum(_purchases(sales)).alias("items"))
+    diner = Window.partitionBy("customer_id").orderBy("order_date")
+    starts = F.coalesce(F.datediff("order_date", F.lag("order_date").over(diner)) > max_gap, F.lit(True))
+    streaks = days.withColumn("starts", starts.cast("int")).withColumn("streak", F.sum("starts").over(diner))
+    return streaks.groupBy("customer_id", "streak").agg(
+        F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"), F.count("*").alias("visit_days"), F.sum("items").cast("bigint").alias("items")
+    ).drop("streak")
+
+
 membership_effect_job = tables_job(membership_effect, "diner_sales", "members")
+visit_streaks_job = tables_job(visit_streaks, "diner_sales")
 total_spend_job = tables_job(total_spend, "diner_sales")
 visit_days_job = tables_job(visit_days, "diner_sales")
 first_item_job = tables_job(first_item, "diner_sales")
@@ -328,3 +343,9 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, is_member,
        COUNT(DISTINCT (customer_id, order_date)) AS visits, COUNT(*) AS items, CAST(SUM(price) AS BIGINT) AS spend,
        SUM(price) / COUNT(DISTINCT (customer_id, order_date)) AS spend_per_visit
 FROM p GROUP BY 1, 2"""
+
+VISIT_STREAKS_SQL = """WITH d AS (SELECT customer_id, order_date, COUNT(*) AS items FROM diner_sales WHERE order_date IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, CASE WHEN order_date - lag(order_date) OVER w <= 7 THEN 0 ELSE 1 END AS starts FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)),
+s AS (SELECT *, SUM(starts) OVER (PARTITION BY customer_id ORDER BY order_date) AS streak FROM g)
+SELECT customer_id, MIN(order_date) AS first_day, MAX(order_date) AS last_day, COUNT(*) AS visit_days, CAST(SUM(items) AS BIGINT) AS items
+FROM s GROUP BY customer_id, streak"""
