@@ -9,6 +9,7 @@ the keys themselves rather than by the number of rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -98,39 +99,54 @@ def _time(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+# Neighbouring orders are followed together: a call for each order would cost more than all the work in it.
+ORDERS_PER_GROUP = 64
+
+
 class _PickupWatch:
-    """Follows one order: says when an alert is to be raised, moved to another time, or withdrawn.
+    """Follows a group of orders: says for which an alert is to be raised, moved to another time, or withdrawn.
 
-    The state is the order's earliest time, its earliest pickup, whether it has courier records, whether any of them
-    is not cancelled, and the time of the order for which an alert stands. All times are in microseconds.
+    The state maps each order to its earliest time, its earliest pickup, what its courier records say (0: there are
+    none, 1: all are cancelled, 2: not all), and the time of the order for which an alert stands. Times are in
+    microseconds.
     """
 
-    STATE = "placed long, picked long, handed boolean, open boolean, alerted long"
+    STATE = "orders string"
 
     def __init__(self, limit: dt.timedelta):
         self.limit = limit // dt.timedelta(microseconds=1)
 
     def __call__(self, key: tuple, facts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        placed, picked, handed, is_open, alerted = state.get if state.exists else (None, None, False, False, None)
+        orders = json.loads(state.get[0]) if state.exists else {}
         if not state.hasTimedOut:
             for f in facts:
+                f = f[f["record"].notna()]
                 # Numbers with gaps arrive as floats, which hold microseconds exactly for the next two centuries.
-                placed = min([int(x) for x in (placed, *f["placed"].tolist()) if x is not None and x == x], default=None)
-                picked = min([int(x) for x in (picked, *f["picked"].tolist()) if x is not None and x == x], default=None)
-                records = f["record"].tolist()
-                handed, is_open = handed or 1 in records or 2 in records, is_open or 2 in records
-        waits = placed is not None and (is_open or not handed) and (picked is None or picked > placed + self.limit)
-        late = False
-        if waits:
-            due_ms = (placed + self.limit) // 1000
-            late = due_ms <= state.getCurrentWatermarkMs()
-            if not late:
-                # A timer ends when the clock has passed it, so that this one ends once the clock has reached due_ms.
-                state.setTimeoutTimestamp(due_ms - 1)
-        stands = placed if late else None
-        state.update((placed, picked, handed, is_open, stands))
-        if stands != alerted:
-            yield pd.DataFrame({"order_id": [key[0]], "placed": [placed], "stands": [late]})
+                for order_id, placed, picked, record in zip(f["order_id"].tolist(), f["placed"].tolist(), f["picked"].tolist(), f["record"].tolist(), strict=True):
+                    order = orders.setdefault(str(order_id), [None, None, 0, None])
+                    for i, time in enumerate((placed, picked)):
+                        if time == time and time is not None and (order[i] is None or time < order[i]):
+                            order[i] = int(time)
+                    order[2] = max(order[2], int(record))
+
+        clock, timers, steps = state.getCurrentWatermarkMs(), [], []
+        for order_id, order in orders.items():
+            placed, picked, record, alerted = order
+            late = False
+            if placed is not None and record != 1 and (picked is None or picked > placed + self.limit):
+                due = (placed + self.limit) // 1000
+                late = due <= clock
+                if not late:
+                    # A timer ends when the clock has passed it, so this one ends once the clock has reached the due time.
+                    timers.append(due - 1)
+            order[3] = placed if late else None
+            if order[3] != alerted:
+                steps.append((int(order_id), placed, late))
+        state.update((json.dumps(orders),))
+        if timers:
+            state.setTimeoutTimestamp(min(timers))
+        if steps:
+            yield pd.DataFrame(steps, columns=["order_id", "placed", "stands"])
 
 
 def late_pickup_alerts(
@@ -157,7 +173,7 @@ def late_pickup_alerts(
     timed = lines.union(records).withColumn("clock", F.explode(moves))
     fact = lambda c: F.when(F.col("clock").isNull(), F.col(c)).alias(c)
     facts = timed.select("order_id", fact("placed"), fact("picked"), fact("record"), "clock").withWatermark("clock", "0 seconds")
-    steps = facts.groupBy("order_id").applyInPandasWithState(
+    steps = facts.withColumn("orders", F.expr(f"order_id div {ORDERS_PER_GROUP}")).groupBy("orders").applyInPandasWithState(
         _PickupWatch(limit), "order_id long, placed long, stands boolean", _PickupWatch.STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     placed = _time(F.col("placed"))
