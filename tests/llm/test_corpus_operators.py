@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tillroll.llm import suffix_dedup
-from tillroll.llm.byte_bpe import ByteBPE, load_tokens
+from tillroll.llm.byte_bpe import ByteBPE, decode, load_tokens
 from tillroll.llm.deep_shallow import common_prefix, deep_shallow_sort
 from tillroll.llm.language_divergence import divergence_rules
 from tillroll.llm.lexical_packing import pack_documents
@@ -151,7 +151,7 @@ def test_encoding_equals_the_library_and_decodes(docs, texts, tokenizer_dir):
     encoder = ByteBPE(tokens)
     ids, offsets = encoder.encode(odd)
     assert [ids[s:e].tolist() for s, e in zip(offsets, offsets[1:], strict=False)] == [library.encode_ordinary(t) for t in odd]
-    assert encoder.decode(ids, offsets) == [t.encode() for t in odd]
+    assert [decode(tokens, ids[s:e], part=7) for s, e in zip(offsets, offsets[1:])] == [t.encode() for t in odd]
     for row in token_digests(docs).collect():
         assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
 

@@ -66,12 +66,16 @@ def _function_of_class() -> np.ndarray:
 def _codepoint_classes() -> np.ndarray:
     """LETTER, NUMBER, BLANKS or MARK for every codepoint, in the Unicode version that tiktoken knows."""
     table = np.full(0x110000, MARK, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single = {bytes([i]): i for i in range(256)}
-    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANKS)):
-        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
-        found = members.decode(members.encode_ordinary(every))
-        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+    patterns = ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANKS))
+    classes = [(tiktoken.Encoding("class", pat_str=p, mergeable_ranks=single, special_tokens={}), kind) for p, kind in patterns]
+    # A few thousand at a time; surrogates are no characters, and ranges beginning with them end with them.
+    for start in range(0, 0x110000, 0x800):
+        if start == 0xD800:
+            continue
+        some = "".join(map(chr, range(start, start + 0x800)))
+        for members, kind in classes:
+            table[np.frombuffer(members.decode(members.encode_ordinary(some)).encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -131,13 +135,10 @@ def piece_starts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 
 
 class ByteBPE:
-    """Encoder and decoder for one vocabulary, given as the list of token bytes in rank order."""
+    """Encoder for one vocabulary, given as the list of token bytes in rank order."""
 
     def __init__(self, tokens: list[bytes], max_cached: int = 150_000):
         self.ranks = {t: i for i, t in enumerate(tokens)}
-        self.blob = np.frombuffer(b"".join(tokens), np.uint8)
-        self.widths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.offsets = np.cumsum(self.widths) - self.widths
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.none = len(tokens)
         self.pairs = {
@@ -251,13 +252,10 @@ class ByteBPE:
         ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4))
         return ids, ends[np.searchsorted(starts, bounds)]
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The bytes of each text whose ids lie between two offsets."""
-        widths = self.widths[ids]
-        ends = np.concatenate(([0], np.cumsum(widths)))
-        source = np.repeat(self.offsets[ids] - ends[:-1], widths) + np.arange(ends[-1])
-        raw, at = self.blob[source].tobytes(), ends[offsets].tolist()
-        return [raw[s:e] for s, e in zip(at, at[1:], strict=False)]
+
+def decode(tokens: list[bytes], ids: np.ndarray, part: int = 100_000) -> bytes:
+    """The bytes that ``ids`` stand for, given the token bytes in rank order."""
+    return b"".join([b"".join([tokens[i] for i in ids[s : s + part].tolist()]) for s in range(0, len(ids), part)])
 
 
 def load_tokens(path: str) -> list[bytes]:
@@ -318,7 +316,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokens.value)
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for s, e in text_slices(texts):
                 ids, offsets = encoder.encode(texts[s:e])
@@ -334,11 +332,8 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataF
     tokens = shared_tokens(encoded.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = worker_encoder(tokens.value)
-        for batch in batches:
-            ids = [np.frombuffer(x or b"", "<u4") for x in batch.column(1).to_pylist()]
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
-            decoded = decoder.decode(np.concatenate([*ids, np.empty(0, "<u4")]), offsets)
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            decoded = [decode(tokens.value, np.frombuffer(x or b"", "<u4")) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
