@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import read, stored
 from tillroll.llm.deep_shallow import deep_shallow_sort
 
-GRAM = 200
 # Texts are hashed in parts of this many bytes, which bounds a task's memory whatever a text's length.
 PART = 200_000
 
 
+def _gram(length: int) -> int:
+    """Bytes of the grams by which windows of ``length`` bytes are found."""
+    return length // 2
+
+
 @cache
 def _hash_tables(seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random odd values of bytes, powers of an odd base and powers of its inverse, modulo 2^64."""
@@ -59,16 +63,17 @@ def find_anchors(texts: list[bytes], first: np.ndarray, windows: np.ndarray, len
     Windows of ``length`` bytes begin at ``first`` to ``first + windows - 1`` in each text. The surroundings are
     all bytes of windows that could name the anchor, cut off at the ends of the text.
     """
+    gram_size = _gram(length)
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
     begins = ends - sizes
-    span = length - GRAM + 1
+    span = length - gram_size + 1
     count = len(data) - length + 1
     if count <= 0 or not (windows > 0).any():
         return tuple(np.empty(0, np.int64) for _ in range(6))
     at = np.arange(count + span - 1)
-    grams = _hashes(data, at, at + GRAM, 1)
+    grams = _hashes(data, at, at + gram_size, 1)
     # The position in the low bits finds the smallest hash's place and lets the leftmost win a tie.
     keys = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24) << np.uint64(24)) | at.astype(np.uint64)
     rows = np.full((-(-len(keys) // span), span), np.iinfo(np.uint64).max)
@@ -84,7 +89,7 @@ def find_anchors(texts: list[bytes], first: np.ndarray, windows: np.ndarray, len
     named = named[np.cumsum(change[:-1]) > 0]
     p = named[np.concatenate(([True], named[1:] != named[:-1]))]
     text = np.searchsorted(ends, p, side="right")
-    before = np.minimum(p - begins[text], length - GRAM)
+    before = np.minimum(p - begins[text], length - gram_size)
     after = np.minimum(ends[text] - p, length)
     around = _hashes(data, p - before, p + after, 2) ^ (before * 1_000_003 + after).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     return text, p - begins[text], grams[p].view(np.int64), around.view(np.int64), before, after
@@ -144,7 +149,7 @@ def equal_windows(grams: np.ndarray, before: list[bytes], after: list[bytes], le
     back is shared by anchors that agree on ``a`` bytes before and ``length - a`` from the anchor on, so both
     orders are cut where neighbours agree on less, and the anchors counted that lie in the same pieces of both.
     """
-    n, reach = len(grams), length - GRAM
+    n, reach = len(grams), length - _gram(length)
     heads = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))).tolist() if n else []
     order, prefix = np.empty((2, n), np.int64), np.empty((2, n), np.int64)
     for side, texts in enumerate((before, after)):
@@ -213,13 +218,15 @@ def _sorted_spans(edges: DataFrame, length: int, together: int = 20_000) -> Data
 def _counted_spans(edges: DataFrame, length: int) -> DataFrame:
     """The same for grams with too many surroundings to sort in one task: count every window by its 128-bit hash."""
 
+    gram_size = _gram(length)
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for i, m, p, gram, head, tail in zip(f["id"], f["mark"], f["p"], f["gram"], f["head"], f["tail"], strict=True):
-                backs = range(max(length - GRAM - len(tail), 0), len(head) + 1)
+                backs = range(max(length - gram_size - len(tail), 0), len(head) + 1)
                 before = head[::-1]
                 keys = [
-                    xxhash.xxh3_128_digest(b"%d %d " % (gram, a) + before[len(before) - a :] + b"|" + tail[: length - GRAM - a]) for a in backs
+                    xxhash.xxh3_128_digest(b"%d %d " % (gram, a) + before[len(before) - a :] + b"|" + tail[: length - gram_size - a]) for a in backs
                 ]
                 yield pd.DataFrame({"id": i, "mark": m, "start": [p - a for a in backs], "window": keys})
 
@@ -269,7 +276,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_sorted: int = 50_000
                 raw = _unpacked(packed)
                 for a in at:
                     p = a["p"]
-                    head, tail = raw[p - a["before"] : p][::-1], raw[p + GRAM : p + a["after"]]
+                    head, tail = raw[p - a["before"] : p][::-1], raw[p + _gram(length) : p + a["after"]]
                     rows.append((i, m, p, a["gram"], a["around"], a["times"], a["different"], head, tail))
             yield pd.DataFrame(rows, columns=["id", "mark", "p", "gram", "around", "times", "different", "head", "tail"])
 
