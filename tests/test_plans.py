@@ -6,11 +6,11 @@ import os
 import pytest
 
 from tests.conftest import data_root
-from tillroll.plans import banking, delivery, loyalty, recipes, retail, subscriptions
+from tillroll.plans import audit, banking, churn, delivery, loyalty, recipes, retail, subscriptions
 
 JOBS = [
     (f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn)
-    for m in (loyalty, delivery, recipes, subscriptions, banking, retail)
+    for m in (loyalty, delivery, recipes, subscriptions, banking, retail, audit, churn)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
     if name.endswith("_job") and name not in ("tables_job", "stored_job")
 ]
