@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on small made-up texts with NULLs, empties, repeats and long strings."""
 
 import hashlib
+import ipaddress
 import random
 import re
 import zlib
@@ -17,7 +18,7 @@ from tillroll.llm.lexical_packing import pack_documents
 from tillroll.llm.pitman_yor import ORDER, Spelling, score_documents, spelled
 from tillroll.llm.quality_model import isotonic, score_quality
 from tillroll.llm.simhash import close_links, keep_one_per_group, simhash_groups
-from tillroll.llm.surrogates import mentions, replace_personal_data
+from tillroll.llm.surrogates import mentions, replace_personal_data, replaced, surrogate
 from tillroll.llm.token_digests import token_digests
 from tillroll.llm.vector_graph import nearest_by_inner_product
 
@@ -140,6 +141,40 @@ def test_people_with_one_surname_stay_apart(spark):
     assert len(set(out.values())) == len(names) and all(out[i] == out[i + len(names)] for i in range(len(names)))
 
 
+def test_every_mention_of_a_named_person_is_replaced():
+    # Made-up people.
+    text = "Anna Keller came. Keller left. Anna laughed at Keller's hat. Later Anna Schmidt arrived, and Anna sat down."
+    out = replaced(text, b"key", {})
+    first, second = out.split()[:2]
+    assert not re.search("Anna|Keller|Schmidt", out)
+    assert out.startswith(f"{first} {second} came. {second[:-1] if second.endswith('.') else second} left. {first} laughed at {second}'s hat.")
+    assert re.search(r"Later (\S+) \S+ arrived, and \1 sat down", out)
+    assert [m[3] for m in mentions("Mr Field waited. Field work is hard in a field. We saw Field again.")] == ["Field", "Field"]
+    assert mentions("Then Wei Zhang came.")[0][3] == "Wei Zhang" and not mentions("Anna laughed.")
+
+
+def test_spellings_of_one_entity_agree_and_stay_valid():
+    # Made-up account numbers, addresses and secrets.
+    text = "Pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000. Norway: NO93 8601 1117 947. BE68 5390 0754 7034 IS ours."
+    out = replaced(text, b"key", {})
+    accounts = [x.replace(" ", "") for x in re.findall(r"[A-Z]{2}\d\d(?: ?\d{2,4})+", out)]
+    assert accounts[0] == accounts[1] != "DE89370400440532013000" and len(accounts) == 4 and " IS ours." in out
+    for a in accounts:
+        assert int("".join(str(int(c, 36)) for c in a[4:] + a[:4])) % 97 == 1
+    hosts = replaced("From 2001:db8::8a2e:370:7334 and 2001:0DB8:0000:0000:0000:8A2E:0370:7334, at 12:30:45, std::vector, ::1.", b"key", {})
+    found = re.findall(r"2001:[0-9A-Fa-f:]+", hosts)
+    assert len({ipaddress.ip_address(f) for f in found}) == 1 and len(found) == 2 and "370:7334" not in hosts
+    assert hosts.endswith("at 12:30:45, std::vector, ::1.")
+    secret = "Zx9" * 200
+    assert "Zx9Zx9" not in replaced(f"password = {secret} end", b"key", {})
+
+
+def test_surnames_are_plain_and_many():
+    drawn = {surrogate(b"key", "surname latin", f"Name{i}") for i in range(20_000)}
+    assert len(drawn) > 5_000 and all(re.fullmatch("[A-Z][a-z]+", n) for n in drawn)
+    assert all(re.fullmatch("[A-Z][a-z]+", surrogate(b"key", "surname latin", "Keller", a)) for a in range(6))
+
+
 def test_encoding_equals_the_library_and_decodes(docs, texts, tokenizer_dir):
     import tiktoken
 

@@ -8,6 +8,7 @@ corpus are checked: two entities must not share a surrogate, and no surrogate ma
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -27,10 +28,15 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Владимир Дмитрий Михаил Николай Павел Сергей Станислав Фёдор Юрий Ярослав",
 }
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra", "male": "Mr Herr Monsieur Señor Sr", "any": "Dr Prof Professor Mx Rev"}
-# Surnames are put together from two parts, so that there are many.
+# Surnames are put together from a beginning, a middle and an end: thousands of plain ones, and millions with a second
+# syllable.
 SURNAME_PARTS = {
-    "latin": ("Ash Black Brook Chester Clay Elling Fair Green Hart Holling Lang Marl North Oak Red Stan Thorn Under Wake West", "berg bourne bridge brook by dale field ford grove ham hurst land ley mere mont stead ton well wick worth"),
-    "cyrillic": ("Берез Ветр Голуб Дубр Зим Калин Лес Мороз Озер Полян Реч Соловь Степ Холм", "ов ин евский ецкий янов"),
+    "latin": (
+        "B Br C Cl Cr D Dr F Fl G Gr H K L M N P R S St T Th W Wh",
+        "al am an ar el em en er il in ol on or ul um un",
+        "berg bourne bridge brook by dale field ford grove ham hurst land ley mere mont stead ton well wick worth",
+    ),
+    "cyrillic": ("Б В Г Гр Д З К Кр Л М Н П Р С Ст Т Тр Ф Х Ч", "ал ам ан ар ел ем ер ол ом ор ул ур", "ин ов цев ский енский овин анов еров"),
 }
 
 _GENDER = {n: gender for lists in (LEXICON, GIVEN_NAMES) for (_, gender), names in lists.items() for n in names.split()}
@@ -40,10 +46,11 @@ _WORD = r"[A-ZÀ-ÞŁŚŻА-ЯЁ](?:['’][A-Z])?[a-zà-ÿąćęłńśźżа-я
 # Every pattern begins where no run of its own characters can continue, so a text is read in linear time.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9](?:[A-Za-z0-9-]{0,62}\.)+[A-Za-z]{2,24}",
-    "secret": r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)(?P<value>[\w+/.~-]{6,256})",
+    "secret": r"(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)(?P<value>[\w+/.~-]{6,})",
     "access_key": r"(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{8,32}(?!\w)",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
+    "ipv6": r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}:|::)(?:[0-9A-Fa-f]{0,4}:){0,6}[0-9A-Fa-f]{0,4}(?![\w:]|\.\d)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
@@ -55,33 +62,39 @@ _ANY_TITLE = rf"(?:{'|'.join(_TITLE)})\.? "
 _NAMED = re.compile(rf"(?<!\w)(?=[A-ZÀ-ÞŁŚŻА-ЯЁ])(?:(?:{_ANY_TITLE})+(?!{_ANY_TITLE}){_WORD}|(?:{'|'.join(_GENDER)}) {_WORD})")
 
 _NAMES = {*_TITLE, *_GENDER}
+_SINGLE = re.compile(rf"(?<!\w){_WORD}(?!\w)")
 
 
 def _luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits)))
 
 
-def mentions(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, entity) of all personal data in a text, in order and without overlaps.
+def _iban_remainder(value: str) -> int:
+    """1 for an account number with the right check digits."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
 
-    Kinds of names carry script and gender. The entity is the mention in its normal form: lower case for mail
-    addresses, digits alone for numbers. A surname is an entity of its own, so ``Mr Ford`` and ``Edward Ford`` still
-    agree after the replacement; the entity of a given name is the full name. A long number is a card only if its check
-    digit is right.
-    """
+
+def _normal_form(kind: str, text: str) -> str | None:
+    """The one spelling of an entity that all its spellings share; None if the text only looks like such an entity."""
+    if kind in ("phone", "card", "national_id"):
+        digits = re.sub(r"\D", "", text)
+        return None if kind == "card" and _luhn_sum(digits) % 10 else digits
+    if kind == "iban":
+        value = text.replace(" ", "")
+        return value if len(value) > 15 or _iban_remainder(value) == 1 else None
+    if kind == "ipv6":
+        try:
+            address = ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        return address.exploded if int(address) >> 16 and re.search(r"\d", text) else None
+    return text.lower() if kind == "email" else text
+
+
+def _persons(text: str) -> list[tuple[int, int, str, str]]:
+    """Names that a title or a known given name marks as a person's."""
     found = []
-    if _HINT.search(text):
-        for m in _MARKED.finditer(text):
-            kind = next(k for k in PATTERNS if m[k] is not None)
-            start, end = m.span("value") if kind == "secret" else m.span()
-            value = text[start:end]
-            if kind in ("phone", "card", "national_id"):
-                value = re.sub(r"\D", "", value)
-            if kind == "card" and _luhn_sum(value) % 10:
-                continue
-            found.append((start, end, kind, value.lower() if kind == "email" else value))
-    known = not _NAMES.isdisjoint(text.replace(".", " ").split())
-    for m in _NAMED.finditer(text) if known else ():
+    for m in _NAMED.finditer(text):
         words = [(w.start() + m.start(), w.group()) for w in re.finditer(_WORD, m.group())]
         titles = [_TITLE[w] for _, w in words if w in _TITLE]
         if titles:
@@ -96,6 +109,53 @@ def mentions(text: str) -> list[tuple[int, int, str, str]]:
             found.append((at, at + len(given), f"given {script} {gender}", f"{given} {words[-1][1]}"))
         at, surname = words[-1]
         found.append((at, at + len(surname), f"surname {script}", surname))
+    return found
+
+
+def _later_mentions(text: str, persons: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Given names and surnames that stand alone, for persons whom the text names elsewhere.
+
+    A given name means the person last named with it, or the first one if it comes before all of them. A word that
+    the text also has in lower case is no name where it opens a sentence, as its capital says nothing there.
+    """
+    means = {text[start:end]: (kind, entity) for start, end, kind, entity in reversed(persons)}
+    marked = {start: (kind, entity) for start, _, kind, entity in persons}
+    plain = set(re.findall(r"\w+", text)) if means else set()
+    found = []
+    for w in _SINGLE.finditer(text) if means else ():
+        start, word = w.start(), w.group()
+        if start in marked:
+            means[word] = marked[start]
+        elif word in means:
+            before = text[max(start - 8, 0) : start].rstrip(" \t\"'“”„«»()*-")
+            if word.lower() not in plain or (before and before[-1] not in ".!?:…\r\n"):
+                found.append((start, w.end(), *means[word]))
+    return found
+
+
+def mentions(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, entity) of all personal data in a text, in order and without overlaps.
+
+    Kinds of names carry script and gender. The entity is the mention in its normal form: lower case for mail
+    addresses, digits alone for numbers, no blanks in account numbers. A surname is an entity of its own, so
+    ``Mr Ford`` and ``Edward Ford`` still agree after the replacement; the entity of a given name is the full name. Once
+    a text names a person in full or by title, their given name or surname is found wherever it stands alone. A long
+    number is a card only if its check digit is right.
+    """
+    found = []
+    if _HINT.search(text):
+        for m in _MARKED.finditer(text):
+            kind = next(k for k in PATTERNS if m[k] is not None)
+            start, end = m.span("value") if kind == "secret" else m.span()
+            shorter = text[start:end].rpartition(" ")[0]
+            if kind == "iban" and len(shorter) > 14 and _iban_remainder(shorter.replace(" ", "")) == 1:
+                end = start + len(shorter)  # a word in capitals follows
+            entity = _normal_form(kind, text[start:end])
+            if entity is not None:
+                found.append((start, end, kind, entity))
+    if not _NAMES.isdisjoint(text.replace(".", " ").split()):
+        persons = _persons(text)
+        found += persons + _later_mentions(text, persons)
     ordered, end = [], 0
     for f in sorted(found):
         if f[0] >= end:
@@ -133,11 +193,12 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         names = [n for (s, g), listed in GIVEN_NAMES.items() if s == script and gender in (g, "any") for n in listed.split()]
         return "-".join(names[next(numbers) % len(names)] for _ in range(1 + attempt // 2))
     if kind.startswith("surname"):
-        heads, tails = (p.split() for p in SURNAME_PARTS[kind.split()[1]])
-        parts = [heads[next(numbers) % len(heads)] + tails[next(numbers) % len(tails)] for _ in range(1 + attempt)]
+        heads, middles, tails = (p.split() for p in SURNAME_PARTS[kind.split()[1]])
+        syllables = [heads[next(numbers) % len(heads)] + middles[next(numbers) % len(middles)] for _ in range(1 + (attempt + 1) // 2)]
+        name = "".join(syllables).capitalize() + tails[next(numbers) % len(tails)]
         if kind.endswith("cyrillic") and entity.endswith(("а", "ая")):
-            parts = [p[:-2] + "ая" if p.endswith("ий") else p + "а" for p in parts]
-        return "-".join(parts)
+            return name[:-2] + "ая" if name.endswith("ий") else name + "а"
+        return name
     if kind == "email":
         local, _, _ = entity.partition("@")
         return f"{_same_shape(local, numbers)}@{_same_shape('mmmmmm', numbers)}.example"
@@ -150,16 +211,27 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     if kind == "card":
         body = entity[:1] + _same_shape(entity[1:-1], numbers)
         return body + str(-_luhn_sum(f"{body}0") % 10)
-    keep = 4 if kind in ("access_key", "iban") else 0
+    if kind == "ipv6":
+        # Groups of zeros stay, so that the address is abbreviated as before.
+        first, *rest = entity.split(":")
+        return ":".join([first, *[f"{1 + next(numbers) % 65535:04x}" if int(g, 16) else g for g in rest]])
+    if kind == "iban":
+        body = _same_shape(entity[4:], numbers)
+        return f"{entity[:2]}{98 - _iban_remainder(f'{entity[:2]}00{body}'):02}{body}"
+    keep = 4 if kind == "access_key" else 0
     return entity[:keep] + _same_shape(entity[keep:], numbers)
 
 
 def _laid_out(original: str, kind: str, value: str) -> str:
-    """Put a surrogate's digits where the original had digits."""
-    if kind not in ("phone", "card", "national_id"):
+    """Write a surrogate the way the original was written."""
+    if kind == "ipv6":
+        short = ipaddress.IPv6Address(value)
+        short = short.compressed if "::" in original or len(original) < 39 else short.exploded
+        return short.upper() if re.search("[A-F]", original) else short
+    if kind not in ("phone", "card", "national_id", "iban"):
         return value
-    digits = iter(value)
-    return "".join(next(digits) if c.isdigit() else c for c in original)
+    characters = iter(value)
+    return "".join(next(characters) if c.isalnum() else c for c in original)
 
 
 def replaced(text: str | None, key: bytes, attempts: dict[str, int]) -> str | None:
