@@ -200,6 +200,32 @@ def test_every_token_is_packed_once(docs, texts, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_packed_ids_equal_the_library(spark, texts, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    r = random.Random(8)
+    odd = ["".join(r.choices([*"ab1 \n\t'.é中", "'ll", "'s", "　", "<|endoftext|>", " <|endoftext|> "], k=30)) for _ in range(300)]
+    odd += [t or "" for t in texts]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), window=64).toPandas()
+    for d, of in packed.sort_values("start").groupby("doc_id"):
+        assert np.frombuffer(b"".join(of["ids"]), "<u4").tolist() == [*library.encode(odd[d], add_special_tokens=False).ids, 1]
+
+
+def test_documents_on_one_subject_share_windows(spark):
+    # Made-up texts on thirty subjects, dealt out in turn over many partitions.
+    r = random.Random(9)
+    subjects = [[f" {a}{b}" for a in r.sample("violin glacier turbine orchid senate enzyme harbor falcon".split(), 2) for b in ("", "s")] for _ in range(30)]
+    subjects = [[*w, f" quark{i}", f" Subject{chr(65 + i % 26)}{i}"] for i, w in enumerate(subjects)]
+    common = " the of and to a in that it is was for on with as he his be at by".split()
+    text = lambda words: "".join(r.choice(words) if r.random() < 0.4 else f" {r.choice(common)}" for _ in range(100))
+    docs = spark.createDataFrame([(i, text(subjects[i % 30])) for i in range(1200)], "doc_id long, text string").repartition(16)
+    packed = pack_documents(docs, window=1024).toPandas()
+    windows = [of["doc_id"].to_numpy() % 30 for _, of in packed.groupby("sequence_id") if len(of) > 1]
+    together = sum((w == np.bincount(w).argmax()).sum() for w in windows) / sum(map(len, windows))
+    assert together > 0.7, together
+
+
 def test_spelling_probabilities_sum_to_one(docs, texts, empty):
     cells, counts = np.unique(spelled([b"the", b"then", b"cat"])[0], return_counts=True)
     model = Spelling(cells, counts)

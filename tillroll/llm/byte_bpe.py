@@ -286,8 +286,8 @@ def worker_encoder(tokens: list[bytes]) -> ByteBPE:
     return _WORKER[key]
 
 
-def text_slices(texts: list[str], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``limit`` characters in all, at least one text each."""
+def text_slices(texts: list[str] | list[bytes], limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``limit`` characters or bytes in all, at least one text each."""
     first = size = 0
     for i, t in enumerate(texts):
         if size and size + len(t) > limit:
