@@ -140,9 +140,10 @@ def pack_shard(sizes: np.ndarray, index: LexicalIndex, window: int) -> list[tupl
     return pieces
 
 
-def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, ids, first, second, third) per row of ``docs``: its ids and its most telling tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast((load_tokens(vocabulary), special_tokens(vocabulary)))
+def encoded_documents(docs: DataFrame, tokens: list[bytes], special: dict[str, int], width: str) -> DataFrame:
+    """(doc_id, ids, first, second, third) per row of ``docs``: its ids as numbers of type ``width`` and its most
+    telling tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, special))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, special = shared.value
@@ -152,7 +153,7 @@ def encoded_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             for s, e in text_slices(texts):
                 ids = [encoding.encode_to_numpy(t, allowed_special="all") for t in texts[s:e]]
                 keys = np.array([telling_tokens(x) for x in ids], np.int32).T
-                columns = [batch.column(0)[s:e], pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()), *map(pa.array, keys)]
+                columns = [batch.column(0)[s:e], pa.array([x.astype(width).tobytes() for x in ids], pa.binary()), *map(pa.array, keys)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "first", "second", "third"])
 
     return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, "doc_id long, ids binary, first int, second int, third int")
@@ -171,7 +172,10 @@ def pack_documents(docs: DataFrame, window: int = 2048, vocabulary: str | None =
     Documents with the same telling tokens are told apart by id and length, so that many of them spread over
     several tasks.
     """
-    encoded = stored(encoded_documents(docs, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), "encoded")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens, special = load_tokens(path), special_tokens(path)
+    width, size = ("<u2", 2) if max(len(tokens) - 1, *special.values()) < 1 << 16 else ("<u4", 4)
+    encoded = stored(encoded_documents(docs, tokens, special, width), "encoded")
     order = ["first", "second", "third", F.octet_length("ids"), "doc_id"]
     together = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -180,9 +184,9 @@ def pack_documents(docs: DataFrame, window: int = 2048, vocabulary: str | None =
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = [x or b"" for x in batch.column(1).to_pylist()]
-            for s, e in text_slices(texts, 4 * SHARD_TOKENS):
-                ids = np.frombuffer(b"".join(texts[s:e]), "<u4")
-                offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in texts[s:e]])))
+            for s, e in text_slices(texts, size * SHARD_TOKENS):
+                ids = np.frombuffer(b"".join(texts[s:e]), width)
+                offsets = np.concatenate(([0], np.cumsum([len(x) // size for x in texts[s:e]])))
                 index = LexicalIndex(ids, offsets)
                 ids = np.insert(ids, offsets[1:], END_OF_DOCUMENT)
                 offsets = offsets + np.arange(len(offsets))
