@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from tillroll.llm.simhash import close_links, keep_one_per_group, simhash_groups
 from tillroll.llm.surrogates import mentions, replace_personal_data, replaced, surrogate
 from tillroll.llm.token_digests import token_digests
 from tillroll.llm.vector_graph import nearest_by_inner_product
+from tillroll.sources.sinks import shared_root
 
 SCHEMA = "doc_id long, text string, words string, doc string"
 
@@ -250,6 +252,20 @@ def test_held_out_text_scores_above_its_shuffled_words(spark):
     assert len(scores[0]) > 10 and all(scores[0][i] > scores[1][i] + 5 for i in scores[0])
 
 
+def test_language_model_stores_little_and_ignores_partitions(spark):
+    r = random.Random(8)
+    common = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    rows = [(i, " ".join(common[int(3000 * r.random() ** 3)] for _ in range(400))) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = Path(shared_root(spark).removeprefix("file:")) / "tillroll/llm"
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file())
+    before = size()
+    once = {x.doc_id: x.score for x in score_documents(table.repartition(2), bucket_bytes=400_000).collect()}
+    assert 0 < size() - before < sum(len(t) for _, t in rows)
+    again = {x.doc_id: x.score for x in score_documents(table.repartition(5), bucket_bytes=400_000).collect()}
+    assert all(abs(once[i] - again[i]) < 1e-3 for i in once)
+
+
 def test_unseen_words_are_judged_by_their_spelling(spark):
     taught = [(i, "nation station ration motion lotion notion potion") for i in range(1, 40)]
     held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]

@@ -4,8 +4,8 @@ Every word has a restaurant for the words that follow it. Its parent is the rest
 whose customers are the tables of all the former; the parent of that one is a spelling model, whose restaurants are
 contexts of up to three bytes that share parents: the context without its first byte. So a word is judged by the one
 before it, and words never seen in training still get a fair probability from how they are spelled. The text's
-edges count as a word. Pairs of words are counted over all training documents before they are seated, and stay
-a partitioned table.
+edges count as a word. Pairs of words are counted over all training documents before they are seated. Words and pairs
+travel as packed blocks, one per chunk of texts and bucket of words, as single rows would fill several times the disk.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import read, stored
@@ -129,60 +130,197 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return cells, heads
 
 
-def _chunks(docs: DataFrame, holdout: int, tokens: int) -> DataFrame:
-    """Words, pairs of words and documents of chunks of about ``tokens`` words, in one table.
+BLOCKS = "home long, source long, kind string, data array<binary>"
 
-    A word row has the chunk, the word's slot there, its id and its count in training documents. A pair row has the
-    slots and ids of a word and of the one that follows it, and their count. A document row has its words as
-    compressed slots. All are made in one pass, so slots agree. Ids are 64-bit hashes of the words.
-    """
-    names = ["chunk", "slot", "id", "times", "word", "next_slot", "next_id", "doc_id", "held_out", "slots", "n_tokens"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64()]
 
-    def rows(n: int, **columns: object) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[c], k) if c in columns else pa.nulls(n, k) for c, k in zip(names, kinds, strict=True)], names)
+def packed(*columns: np.ndarray) -> list[bytes]:
+    """Arrays of 64-bit numbers as compressed planes of bytes, so that small numbers take little room."""
+    packer = zstandard.ZstdCompressor(level=3)
+    return [packer.compress(np.ascontiguousarray(c, c.dtype if c.dtype == float else np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()) for c in columns]
+
+
+def unpacked(data: Iterable[bytes], kind: type = np.int64) -> list[np.ndarray]:
+    reader = zstandard.ZstdDecompressor()
+    return [np.frombuffer(reader.decompress(d), np.uint8).reshape(8, -1).T.ravel().view(kind) for d in data]
+
+
+def _joined(words: list[bytes]) -> bytes:
+    """Words as one compressed string; no word has a blank."""
+    return zstandard.ZstdCompressor(level=3).compress(b" ".join(words))
+
+
+def _parted(joined: bytes) -> list[bytes]:
+    return zstandard.ZstdDecompressor().decompress(joined).split(b" ")
+
+
+def _ids(words: list[bytes]) -> np.ndarray:
+    """63-bit hashes of the words."""
+    return (np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in words), np.uint64) >> 1).astype(np.int64)
+
+
+def _contexts(ids: np.ndarray) -> np.ndarray:
+    """The first 48 bits of the ids, by which first words of pairs are told apart."""
+    return ids >> 15
+
+
+def _homes(contexts: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each word; words in the order of their ids have their buckets in order."""
+    return (contexts >> 16) * buckets >> 32
+
+
+def _steps(ordered: np.ndarray) -> np.ndarray:
+    """Differences of ordered numbers, which pack well; a running sum gives the numbers again."""
+    return np.diff(ordered, prepend=0)
+
+
+def _concat(arrays: Iterable[np.ndarray], kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *arrays])
+
+
+def _rows(f: pd.DataFrame, kind: str) -> pd.DataFrame:
+    return f[f["kind"] == kind].sort_values("source")
+
+
+def _blocks(rows: list[tuple[int, int, str, list[bytes]]]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["home", "source", "kind", "data"])
+
+
+def _links(tokens: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of neighbours by the bucket of the second word, and the place of each token's pair.
+
+    ``ranks`` has the place of each of the chunk's words in the order of ids, ``sizes`` the number of words in each
+    bucket. All texts end with the edge, so the word before a text is the edge as well.
+    """
+    ranked = ranks[tokens]
+    both = np.roll(ranked, 1)
+    both <<= 32
+    both |= ranked
+    del ranked
+    pairs, at = np.unique(both, return_inverse=True)
+    del both
+    order = np.argsort(np.repeat(np.arange(len(sizes)), sizes)[pairs & 0xFFFFFFFF], kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return pairs[order] >> 32, pairs[order] & 0xFFFFFFFF, place[at]
+
+
+def _chunks(docs: DataFrame, holdout: int, tokens: int, buckets: int) -> DataFrame:
+    """Texts in chunks of about ``tokens`` words, and per chunk and bucket the words and pairs that belong there.
+
+    A text block has all words of the chunk as numbers of their own, its documents, the rank of each number by the
+    word's id and the number of words per bucket. A word block has the words of one bucket, their count in training
+    documents, and the pairs that end with them: the first words, how many pairs each begins, the second words and the
+    pairs' counts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(level=1)
+        chunk = TaskContext.get().partitionId() << 32
         slots: defaultdict[bytes, int] = defaultdict()
         slots.default_factory = slots.__len__
-        taught: list[np.ndarray] = []
-        held_back: list[np.ndarray] = []
+        parts: list[np.ndarray] = []
+        about: list[tuple[int, int]] = []
         size = 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            known = list(slots)
-            ids = np.frombuffer(b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in known), np.int64)
-            pairs, times = np.unique(np.concatenate([np.empty(0, np.int64), *taught]), return_counts=True)
-            unseen = np.setdiff1d(np.concatenate([np.empty(0, np.int64), *held_back]), pairs)
-            pairs, times = np.concatenate([pairs, unseen]), np.concatenate([times, np.zeros(len(unseen), np.int64)])
-            before, after = pairs >> 32, pairs & 0xFFFFFFFF
-            counts = np.bincount(after, times, len(known)).astype(np.int64)
-            for s in range(0, len(known), 100_000):
-                part = known[s : s + 100_000]
-                e, n = s + len(part), len(part)
-                yield rows(n, chunk=np.full(n, chunk), slot=np.arange(s, e), id=ids[s:e], times=counts[s:e], word=part)
-            for s in range(0, len(pairs), 100_000):
-                a, b = before[s : s + 100_000], after[s : s + 100_000]
-                yield rows(len(a), chunk=np.full(len(a), chunk), slot=a, id=ids[a], times=times[s : s + 100_000], next_slot=b, next_id=ids[b])
+        def block(home: int, source: int, kind: str, data: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([home], pa.int64()), pa.array([source], pa.int64()), pa.array([kind]), pa.array([data], pa.list_(pa.binary()))], ["home", "source", "kind", "data"]
+            )
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            known, mine = list(slots), _concat(parts)
+            ids = _ids(known)
+            order = np.argsort(ids, kind="stable")
+            ranks = np.empty(len(order), np.int64)
+            ranks[order] = np.arange(len(order))
+            contexts = _contexts(ids[order])
+            edges = np.searchsorted(_homes(contexts, buckets), np.arange(buckets + 1))
+            doc_ids, flags = np.array(about, np.int64).T
+            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+            yield block(chunk, chunk, "text", packed(mine, lengths, doc_ids, flags, ranks, np.diff(edges)))
+            taught = np.repeat(flags & 1 == 0, lengths)
+            before, after, at = _links(mine, ranks, np.diff(edges))
+            times = np.bincount(at, taught, len(before)).astype(np.int64)
+            counts = np.bincount(mine, taught, len(known)).astype(np.int64)[order]
+            ends = np.searchsorted(np.searchsorted(edges, after, "right") - 1, np.arange(buckets + 1))
+            for b, (start, end) in enumerate(pairwise(edges)):
+                if end > start:
+                    pairs = slice(ends[b], ends[b + 1])
+                    firsts, runs = np.unique(before[pairs], return_counts=True)
+                    columns = counts[start:end], _steps(contexts[firsts]), runs, after[pairs] - start, times[pairs]
+                    yield block(b, chunk, "words", [_joined([known[i] for i in order[start:end]]), *packed(*columns)])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 held = zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % holdout == 0
-                mine = np.fromiter(map(slots.__getitem__, [*(text or "").encode().lower().split(), EDGE]), np.int32)
-                size += len(mine)
-                (held_back if held else taught).append(np.roll(mine, 1).astype(np.int64) << 32 | mine)
-                yield rows(1, chunk=[chunk], doc_id=[doc_id], held_out=[held], slots=[packer.compress(mine.tobytes())], n_tokens=[len(mine)])
+                words = [*(text or "").encode().lower().split(), EDGE]
+                parts.append(np.fromiter(map(slots.__getitem__, words), np.int64, len(words)))
+                about.append((doc_id or 0, held | (doc_id is None) << 1))
+                size += len(words)
                 if size >= tokens:
-                    yield from counted()
+                    yield from finished()
                     slots.clear()
-                    taught.clear()
-                    held_back.clear()
+                    parts.clear()
+                    about.clear()
                     size, chunk = 0, chunk + 1
-        yield from counted()
+        if parts:
+            yield from finished()
+
+    return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, BLOCKS)
+
 
-    shape = "chunk long, slot int, id long, times long, word binary, next_slot int, next_id long, doc_id long, held_out boolean, slots binary, n_tokens long"
-    return docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(run, shape)
+def _counted(f: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Add up the word blocks of one bucket.
+
+    Gives the bucket's vocabulary (words, counts and number of different words before them), its repeated pairs, what
+    each chunk's words and pairs are here, and for the buckets of the first words how many pairs they begin.
+    """
+    home, f = int(f["home"].iloc[0]), f.sort_values("source")
+    words = [_parted(d[0]) for d in f["data"]]
+    counts, firsts, runs, seconds, times = (list(x) for x in zip(*(unpacked(d[1:]) for d in f["data"]), strict=True))
+    flat = [w for part in words for w in part]
+    ids, one, number = np.unique(_ids(flat), return_index=True, return_inverse=True)
+    c = np.bincount(number, _concat(counts), len(ids)).astype(np.int64)
+    starts = np.cumsum([0, *map(len, words)])
+    contexts, context = np.unique(_concat(map(np.cumsum, firsts)), return_inverse=True)
+    after = number[_concat(s + at for s, at in zip(seconds, starts, strict=False))]
+    pairs, at = np.unique(np.repeat(context, _concat(runs)) << 32 | after, return_inverse=True)
+    n = np.bincount(at, _concat(times), len(pairs)).astype(np.int64)
+    before, after = pairs >> 32, pairs & 0xFFFFFFFF
+    k = np.bincount(after[n > 0], minlength=len(ids))
+    again = np.flatnonzero(n > 1)
+    code = np.minimum(n, 1)
+    code[again] = 2 + np.arange(len(again))
+    begun = np.bincount(before[n > 0], minlength=len(contexts))
+    asked = np.zeros(len(contexts), np.int64)
+    asked[before[again]] = 1
+    rows = [
+        (home, home, "vocabulary", [_joined([flat[i] for i in one]), *packed(c, k)]),
+        (home, home, "pairs", packed((np.cumsum(asked) - 1)[before[again]], after[again], n[again])),
+        (home, home, "sums", packed(np.array([c.sum(), (c > 0).sum(), (n == 1).sum(), (n == 2).sum(), k.sum(), (k == 1).sum(), (k == 2).sum()], float))),
+    ]
+    ends = np.cumsum([0, *map(len, seconds)])
+    for i, chunk in enumerate(f["source"]):
+        rows.append((home, int(chunk), "asked", packed(number[starts[i] : starts[i + 1]], code[at[ends[i] : ends[i + 1]]])))
+    live = np.flatnonzero(begun)
+    return _blocks(rows + _dealt(home, buckets, contexts[live], begun[live], asked[live]))
+
+
+def _dealt(source: int, buckets: int, contexts: np.ndarray, *columns: np.ndarray) -> list[tuple[int, int, str, list[bytes]]]:
+    """Rows about ``contexts``, which are in order, for the bucket of each."""
+    edges = np.searchsorted(_homes(contexts, buckets), np.arange(buckets + 1))
+    return [(b, source, "tables", packed(_steps(contexts[s:e]), *(c[s:e] for c in columns))) for b, (s, e) in enumerate(pairwise(edges)) if e > s]
+
+
+def _followers(f: pd.DataFrame) -> pd.DataFrame:
+    """Tell every bucket that has repeated pairs how many different words follow the first words of these."""
+    told = [unpacked(d) for d in f["data"]]
+    contexts, at = np.unique(_concat(np.cumsum(t[0]) for t in told), return_inverse=True)
+    total = np.bincount(at, _concat(t[1] for t in told), len(contexts)).astype(np.int64)
+    home, rows = int(f["home"].iloc[0]), []
+    for to, (_, _, asked), here in zip(f["source"], told, np.split(at, np.cumsum([len(t[0]) for t in told])[:-1]), strict=True):
+        here = here[asked > 0]
+        rows.append((int(to), home, "followers", packed(_steps(contexts[here]), total[here])))
+    return _blocks(rows)
 
 
 def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
@@ -194,10 +332,12 @@ def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            cells, times = np.unique(spelled(f["word"].tolist())[0], return_counts=True)
-            yield pd.DataFrame({"cell": cells, "n": times})
+            for joined, c, _ in f["data"]:
+                words = [w for w, n in zip(_parted(joined), *unpacked([c]), strict=True) if n and w != EDGE]
+                cells, times = np.unique(spelled(words)[0], return_counts=True)
+                yield pd.DataFrame({"cell": cells, "n": times})
 
-    cells = stored(vocabulary.filter((F.col("c") > 0) & (F.col("word") != F.lit(EDGE))).select("word").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
+    cells = stored(vocabulary.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells", free_shuffles=True)
     context = F.shiftright("cell", 9).alias("context")
     busy = cells.groupBy(context).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "context").limit(restaurants).select("context")
     of = cells.withColumn("context", context).join(busy.withColumn("own", F.lit(True)), "context", "left")
@@ -207,27 +347,16 @@ def _spelling_model(vocabulary: DataFrame, restaurants: int) -> Spelling:
     return Spelling(seated["cell"].to_numpy(np.int64), seated["n"].to_numpy(np.int64))
 
 
-def _discount(once: int, twice: int) -> float:
+def _discount(once: float, twice: float) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
 
 
-def _seated_pairs(pairs: DataFrame, words: DataFrame, discount: float) -> DataFrame:
-    """``pairs`` with the tables of each. Those that occur once have one table, the others are seated given their
-    context's tables and the probability ``p`` of the second word."""
-
-    def seat(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            rng = np.random.default_rng(abs(int(f["id"].iloc[0])) if len(f) else 0)
-            drawn = sample_tables(f["c"].to_numpy(), f["p"].to_numpy(), f["t"].to_numpy(), discount, STRENGTH, rng)
-            yield f[["id", "next_id", "c"]].assign(tables=drawn)
-
-    contexts = pairs.groupBy("id").agg(F.count("*").alias("t"))
-    again = pairs.filter("c > 1").join(contexts, "id").join(words.select(F.col("id").alias("next_id"), "p"), "next_id")
-    drawn = again.select("id", "next_id", "c", "t", "p").mapInPandas(seat, "id long, next_id long, c long, tables double")
-    return pairs.filter("c = 1").select("id", "next_id", "c", F.lit(1.0).alias("tables")).union(drawn)
+def _sums(blocks: DataFrame, size: int) -> np.ndarray:
+    """Totals over all buckets; each has one short row."""
+    return sum((unpacked(r.data, float)[0] for r in blocks.filter("kind = 'sums'").select("data").toLocalIterator()), np.zeros(size))
 
 
-def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2_000_000, restaurants: int = 40_000) -> DataFrame:
+def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2_000_000, restaurants: int = 40_000, bucket_bytes: int = 16_000_000) -> DataFrame:
     """Per row of ``docs``: counts of its tokens and log10 probabilities of its text.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score. Tokens are the words, A-Z in
@@ -235,85 +364,83 @@ def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2
     ``base_score`` is a unigram model with 0.1 added to all counts and to one event for all unseen words, ``score``
     this module's model, which spells unseen words out. NULL and wordless texts consist of their end. Repeated rows
     count and are scored as often as they occur. Without training documents every word is an unseen one.
-    """
-    chunks = stored(_chunks(docs, holdout, chunk_tokens), "chunks")
-    words, links, texts = (chunks.filter(f"{c} is not null") for c in ("word", "next_id", "slots"))
-    vocabulary = stored(words.groupBy("id").agg(F.min("word").alias("word"), F.sum("times").alias("c")), "vocabulary")
-    pairs = stored(links.groupBy("id", "next_id").agg(F.sum("times").alias("c")).filter("c > 0"), "pairs")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    discount = _discount(*pairs.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first())
-    spelling = docs.sparkSession.sparkContext.broadcast(_spelling_model(vocabulary, restaurants))
-
-    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            # The end of a text has one share of END + 1 and spelled words the others.
-            edge = (f["word"] == EDGE).to_numpy()
-            base = np.where(edge, 1, END * 10 ** spelling.value.log10(f["word"].tolist())) / (END + 1)
-            yield f[["id", "c", "k"]].assign(base=base)
 
-    def customers(of: DataFrame, number: Column) -> DataFrame:
-        return of.groupBy(F.col("next_id").alias("id")).agg(number.alias("k"))
-
-    met = vocabulary.join(customers(pairs, F.count("*").cast("double")), "id", "left").fillna(0.0, ["k"])
-    spelled_out = stored(met.select("id", "word", "c", "k").mapInPandas(spell, "id long, c long, k double, base double"), "spelled")
-    n, once, twice = spelled_out.agg(F.coalesce(F.sum("k"), F.lit(0.0)), F.count_if(F.col("k") == 1), F.count_if(F.col("k") == 2)).first()
-    word_discount = _discount(once, twice)
-
-    def probability(tables: Column, all_tables: float, everyone: float) -> Column:
-        own = F.greatest(F.col("k") - word_discount * tables, F.lit(0.0))
-        return (own + (STRENGTH + word_discount * all_tables) * F.col("base")) / (everyone + STRENGTH)
-
-    first = spelled_out.select("id", probability(F.lit(1.0), distinct, n).alias("p"))
-    seats = stored(_seated_pairs(pairs, first, discount), "pair-seats")
+    Words are dealt to buckets, one per ``bucket_bytes`` of text. Scores do not depend on how ``docs`` is partitioned.
+    """
+    buckets = 1 + (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // bucket_bytes
+    chunks = stored(_chunks(docs, holdout, chunk_tokens, buckets), "chunks", free_shuffles=True)
+    counted = stored(chunks.filter("kind = 'words'").groupBy("home").applyInPandas(lambda f: _counted(f, buckets), BLOCKS), "counted", free_shuffles=True)
+    total, distinct, *pairs_seen, n, once, twice = _sums(counted, 7)
+    discount, word_discount = _discount(*pairs_seen), _discount(once, twice)
+    spelling = docs.sparkSession.sparkContext.broadcast(_spelling_model(counted.filter("kind = 'vocabulary'"), restaurants))
+
+    def probability(k: np.ndarray, tables: np.ndarray | float, base: np.ndarray, all_tables: float, everyone: float) -> np.ndarray:
+        return (np.maximum(k - word_discount * tables, 0) + (STRENGTH + word_discount * all_tables) * base) / (everyone + STRENGTH)
+
+    def seat(f: pd.DataFrame) -> pd.DataFrame:
+        """Seat the repeated pairs of one bucket, then its words; a pair that occurs once has one table."""
+        home = int(f["home"].iloc[0])
+        (joined, *rest), (pairs,) = _rows(f, "vocabulary")["data"].iloc[0], _rows(f, "pairs")["data"]
+        words, (c, k), (context, after, times) = _parted(joined), unpacked(rest), unpacked(pairs)
+        told = [unpacked(d) for d in _rows(f, "followers")["data"]]
+        contexts, followers = _concat(np.cumsum(t[0]) for t in told), _concat(t[1] for t in told)
+        # The end of a text has one share of END + 1 and spelled words the others.
+        base = np.array([w == EDGE for w in words]) / (END + 1)
+        plain = np.flatnonzero(base == 0)
+        base[plain] = END * 10 ** spelling.value.log10([words[i] for i in plain]) / (END + 1)
+        rng = np.random.default_rng(home)
+        first = probability(k, 1.0, base, distinct, n)
+        tables = sample_tables(times, first[after], followers[context], discount, STRENGTH, rng).astype(np.int64)
+        k = k + np.bincount(after, tables - 1, len(k))
+        own = np.mean([sample_tables(k, base, distinct, word_discount, STRENGTH, rng) for _ in range(3)], axis=0)
+        more = np.bincount(context, tables - 1, len(contexts)).astype(np.int64)
+        return _blocks([
+            (home, home, "seats", packed(c, _steps(_contexts(_ids(words))), times, tables, k, own, base)),
+            (home, home, "sums", packed(np.array([k.sum(), own.sum()]))),
+            *_dealt(home, buckets, contexts[more > 0], more[more > 0]),
+        ])
+
+    followers = counted.filter("kind = 'tables'").groupBy("home").applyInPandas(_followers, BLOCKS)
+    seated = stored(counted.filter("kind in ('vocabulary', 'pairs')").union(followers).groupBy("home").applyInPandas(seat, BLOCKS), "seats", free_shuffles=True)
+    everyone, all_tables = _sums(seated, 2)
+
+    def tell(f: pd.DataFrame) -> pd.DataFrame:
+        """What the words and pairs of each chunk are worth."""
+        (data,) = _rows(f, "seats")["data"]
+        (c, steps, times, tables), (k, own, base) = unpacked(data[:4]), unpacked(data[4:], float)
+        told = [unpacked(d[:2]) for d in _rows(f, "tables")["data"]]
+        contexts, at = np.unique(_concat(np.cumsum(t[0]) for t in told), return_inverse=True)
+        place, seen = _find(contexts, np.cumsum(steps))
+        begun = np.zeros(len(c), np.int64)
+        begun[seen] = np.bincount(at, _concat(t[1] for t in told), len(contexts))[place[seen]]
+        p = probability(k, own, base, all_tables, everyone)
+        times, tables = np.concatenate([[0, 1], times]), np.concatenate([[0, 1], tables])
+        asked = _rows(f, "asked")
+        answers = []
+        for chunk, (words, pairs) in zip(asked["source"], map(unpacked, asked["data"]), strict=True):
+            answers.append((int(chunk), int(f["home"].iloc[0]), "worth", [*packed(c[words], begun[words], times[pairs], tables[pairs]), np.log10(p[words]).astype(np.float32).tobytes()]))
+        return _blocks(answers)
 
-    def seat(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            rng = np.random.default_rng(abs(int(f["id"].iloc[0])) if len(f) else 0)
-            sweeps = [sample_tables(f["k"].to_numpy(), f["base"].to_numpy(), distinct, word_discount, STRENGTH, rng) for _ in range(3)]
-            yield f.assign(tables=np.mean(sweeps, axis=0))
-
-    served = spelled_out.drop("k").join(customers(seats, F.sum("tables")), "id", "left").fillna(0.0, ["k"])
-    seated = stored(served.select("id", "c", "k", "base").mapInPandas(seat, "id long, c long, k double, base double, tables double"), "seats")
-    everyone, tables = seated.agg(F.coalesce(F.sum("k"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-    contexts = seats.groupBy("id").agg(F.sum("c").alias("followed"), F.sum("tables").alias("t"))
-    room = STRENGTH + F.coalesce("followed", F.lit(0))
-    known = seated.join(contexts, "id", "left").select(
-        "id", "c", probability(F.col("tables"), tables, everyone).alias("p"), room.alias("room"),
-        ((STRENGTH + discount * F.coalesce("t", F.lit(0.0))) / room).alias("back"),
-    )
-    of_words = words.select("chunk", "slot", "id").join(known, "id").select("chunk", "slot", F.lit(-1).alias("next_slot"), "c", "p", "room", "back")
-    nothing = F.lit(0.0)
-    of_pairs = links.select("chunk", "slot", "next_slot", "id", "next_id").join(seats, ["id", "next_id"]).select(
-        "chunk", "slot", "next_slot", "c", (F.col("c") - discount * F.col("tables")).alias("p"), nothing.alias("room"), nothing.alias("back")
-    )
     floor = total + 0.1 * (distinct + 1)
 
-    def score(f: pd.DataFrame, of: pd.DataFrame) -> pd.DataFrame:
-        alone = f["next_slot"].to_numpy() < 0
-        w, pair = f[alone].sort_values("slot"), f[~alone]
-        c, p, room, back = (w[x].to_numpy() for x in ("c", "p", "room", "back"))
-        keys, own = pair["slot"].to_numpy(np.int64) << 32 | pair["next_slot"].to_numpy(np.int64), pair["p"].to_numpy()
-        order = np.argsort(keys)
-        keys, own = keys[order], own[order]
-        base, reader = np.log10((c + 0.1) / floor), zstandard.ZstdDecompressor()
-
-        def chained(m: np.ndarray) -> float:
-            before = np.roll(m, 1)
-            at, seen = _find(keys, before.astype(np.int64) << 32 | m)
-            here = back[before] * p[m]
-            here[seen] += own[at[seen]] / room[before[seen]]
-            return np.log10(here).sum()
-
-        mine = [np.frombuffer(reader.decompress(s), np.int32) for s in of["slots"]]
+    def score(f: pd.DataFrame) -> pd.DataFrame:
+        (text,) = _rows(f, "text")["data"]
+        tokens, lengths, doc_ids, flags, ranks, sizes = unpacked(text)
+        worth = _rows(f, "worth")["data"]
+        c, begun, times, tables = (_concat(unpacked([d[i]])[0] for d in worth) for i in range(4))
+        p = 10 ** np.concatenate([np.frombuffer(d[4], np.float32) for d in worth]).astype(float)
+        before, after, at = _links(tokens, ranks, sizes)
+        chained = np.log10(((STRENGTH + discount * begun[before]) * p[after] + times - discount * tables) / (STRENGTH + c[before]))
+        heads, known = np.cumsum(lengths) - lengths, c[ranks]
         return pd.DataFrame({
-            "doc_id": of["doc_id"], "held_out": of["held_out"], "n_tokens": of["n_tokens"],
-            "n_known": [np.count_nonzero(c[m]) for m in mine], "train_tokens": total,
-            "base_score": [base[m].sum() for m in mine], "score": [chained(m) for m in mine],
+            "doc_id": pd.arrays.IntegerArray(doc_ids.copy(), flags & 2 > 0),
+            "held_out": flags & 1 == 1, "n_tokens": lengths, "n_known": np.add.reduceat((known > 0).astype(np.int64)[tokens], heads), "train_tokens": int(total),
+            "base_score": np.add.reduceat(np.log10((known + 0.1) / floor)[tokens], heads), "score": np.add.reduceat(chained[at], heads),
         })
 
     shape = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    each = texts.select(F.col("chunk").alias("part"), "doc_id", "held_out", "slots", "n_tokens")
-    return of_words.union(of_pairs).groupBy("chunk").cogroup(each.groupBy("part")).applyInPandas(score, shape)
+    worth = seated.filter("kind in ('seats', 'tables')").union(counted.filter("kind in ('asked', 'tables')")).groupBy("home").applyInPandas(tell, BLOCKS)
+    return chunks.filter("kind = 'text'").union(worth).groupBy("home").applyInPandas(score, shape)
 
 
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
