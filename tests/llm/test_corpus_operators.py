@@ -4,6 +4,7 @@ import hashlib
 import ipaddress
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -11,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tillroll.llm import suffix_dedup
+from tillroll.llm import pitman_yor, suffix_dedup
 from tillroll.llm.byte_bpe import ByteBPE, decode, load_tokens
 from tillroll.llm.deep_shallow import common_prefix, deep_shallow_sort
 from tillroll.llm.language_divergence import divergence_rules
@@ -266,6 +267,17 @@ def test_language_model_stores_little_and_ignores_partitions(spark):
     assert all(abs(once[i] - again[i]) < 1e-3 for i in once)
 
 
+def test_pairs_of_words_are_found_in_little_memory():
+    rng = np.random.default_rng(1)
+    tokens, ranks, sizes = rng.integers(0, 1000, 300_000), rng.permutation(1000), np.full(10, 100)
+    tracemalloc.start()
+    before, after, at = pitman_yor._links(tokens, ranks, sizes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(after[at], ranks[tokens]) and np.array_equal(before[at], np.roll(ranks[tokens], 1))
+    assert peak < 5 * tokens.nbytes
+
+
 def test_unseen_words_are_judged_by_their_spelling(spark):
     taught = [(i, "nation station ration motion lotion notion potion") for i in range(1, 40)]
     held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 10 == 0][:2]

@@ -191,17 +191,26 @@ def _links(tokens: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> tuple[np
     ``ranks`` has the place of each of the chunk's words in the order of ids, ``sizes`` the number of words in each
     bucket. All texts end with the edge, so the word before a text is the edge as well.
     """
-    ranked = ranks[tokens]
-    both = np.roll(ranked, 1)
-    both <<= 32
-    both |= ranked
-    del ranked
-    pairs, at = np.unique(both, return_inverse=True)
+    both = ranks[tokens]
+    before = np.roll(both, 1)
+    before <<= 32
+    both |= before
+    del before
+    # Like np.unique with the inverse, with less memory.
+    by = np.argsort(both)
+    both = both[by]
+    fresh = np.concatenate(([True], both[1:] != both[:-1]))
+    pairs = both[fresh]
     del both
-    order = np.argsort(np.repeat(np.arange(len(sizes)), sizes)[pairs & 0xFFFFFFFF], kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return pairs[order] >> 32, pairs[order] & 0xFFFFFFFF, place[at]
+    at = np.empty(len(by), np.int32)
+    at[by] = np.cumsum(fresh, dtype=np.int32) - 1
+    del by
+    order = np.argsort(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[pairs & 0xFFFFFFFF], kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    pairs = pairs[order]
+    del order
+    return pairs >> 32, pairs & 0xFFFFFFFF, place[at]
 
 
 def _chunks(docs: DataFrame, holdout: int, tokens: int, buckets: int) -> DataFrame:
@@ -227,7 +236,10 @@ def _chunks(docs: DataFrame, holdout: int, tokens: int, buckets: int) -> DataFra
             )
 
         def finished() -> Iterator[pa.RecordBatch]:
-            known, mine = list(slots), _concat(parts)
+            known, mine = list(slots), np.concatenate(parts)
+            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+            slots.clear()
+            parts.clear()
             ids = _ids(known)
             order = np.argsort(ids, kind="stable")
             ranks = np.empty(len(order), np.int64)
@@ -235,7 +247,6 @@ def _chunks(docs: DataFrame, holdout: int, tokens: int, buckets: int) -> DataFra
             contexts = _contexts(ids[order])
             edges = np.searchsorted(_homes(contexts, buckets), np.arange(buckets + 1))
             doc_ids, flags = np.array(about, np.int64).T
-            lengths = np.fromiter(map(len, parts), np.int64, len(parts))
             yield block(chunk, chunk, "text", packed(mine, lengths, doc_ids, flags, ranks, np.diff(edges)))
             taught = np.repeat(flags & 1 == 0, lengths)
             before, after, at = _links(mine, ranks, np.diff(edges))
@@ -249,17 +260,15 @@ def _chunks(docs: DataFrame, holdout: int, tokens: int, buckets: int) -> DataFra
                     columns = counts[start:end], _steps(contexts[firsts]), runs, after[pairs] - start, times[pairs]
                     yield block(b, chunk, "words", [_joined([known[i] for i in order[start:end]]), *packed(*columns)])
 
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 held = zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % holdout == 0
                 words = [*(text or "").encode().lower().split(), EDGE]
-                parts.append(np.fromiter(map(slots.__getitem__, words), np.int64, len(words)))
+                parts.append(np.fromiter(map(slots.__getitem__, words), np.int32, len(words)))
                 about.append((doc_id or 0, held | (doc_id is None) << 1))
                 size += len(words)
                 if size >= tokens:
                     yield from finished()
-                    slots.clear()
-                    parts.clear()
                     about.clear()
                     size, chunk = 0, chunk + 1
         if parts:
