@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tillroll.llm import pitman_yor, suffix_dedup
@@ -267,6 +268,15 @@ def test_language_model_stores_little_and_ignores_partitions(spark):
     assert all(abs(once[i] - again[i]) < 1e-3 for i in once)
 
 
+def test_packed_blocks_are_not_compressed_again(spark):
+    folder = Path(shared_root(spark).removeprefix("file:")) / "tillroll/llm"
+    before = set(folder.rglob("*.parquet"))
+    assert score_documents(spark.createDataFrame([(1, "one two three"), (2, "two three")], "doc_id long, text string")).count() == 2
+    files = [f for f in set(folder.rglob("*.parquet")) - before if f.is_file() and f.parent.name.startswith(("chunks-", "counted-", "seats-"))]
+    groups = [g for m in map(pq.read_metadata, files) for g in map(m.row_group, range(m.num_row_groups))]
+    assert groups and {g.column(c).compression for g in groups for c in range(g.num_columns)} == {"UNCOMPRESSED"}
+
+
 def test_pairs_of_words_are_found_in_little_memory():
     rng = np.random.default_rng(1)
     tokens, ranks, sizes = rng.integers(0, 1000, 300_000), rng.permutation(1000), np.full(10, 100)

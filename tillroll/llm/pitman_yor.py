@@ -377,8 +377,8 @@ def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2
     Words are dealt to buckets, one per ``bucket_bytes`` of text. Scores do not depend on how ``docs`` is partitioned.
     """
     buckets = 1 + (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // bucket_bytes
-    chunks = stored(_chunks(docs, holdout, chunk_tokens, buckets), "chunks", free_shuffles=True)
-    counted = stored(chunks.filter("kind = 'words'").groupBy("home").applyInPandas(lambda f: _counted(f, buckets), BLOCKS), "counted", free_shuffles=True)
+    chunks = stored(_chunks(docs, holdout, chunk_tokens, buckets), "chunks", free_shuffles=True, compression="none")
+    counted = stored(chunks.filter("kind = 'words'").groupBy("home").applyInPandas(lambda f: _counted(f, buckets), BLOCKS), "counted", free_shuffles=True, compression="none")
     total, distinct, *pairs_seen, n, once, twice = _sums(counted, 7)
     discount, word_discount = _discount(*pairs_seen), _discount(once, twice)
     spelling = docs.sparkSession.sparkContext.broadcast(_spelling_model(counted.filter("kind = 'vocabulary'"), restaurants))
@@ -410,7 +410,7 @@ def score_documents(docs: DataFrame, *, holdout: int = 10, chunk_tokens: int = 2
         ])
 
     followers = counted.filter("kind = 'tables'").groupBy("home").applyInPandas(_followers, BLOCKS)
-    seated = stored(counted.filter("kind in ('vocabulary', 'pairs')").union(followers).groupBy("home").applyInPandas(seat, BLOCKS), "seats", free_shuffles=True)
+    seated = stored(counted.filter("kind in ('vocabulary', 'pairs')").union(followers).groupBy("home").applyInPandas(seat, BLOCKS), "seats", free_shuffles=True, compression="none")
     everyone, all_tables = _sums(seated, 2)
 
     def tell(f: pd.DataFrame) -> pd.DataFrame:
