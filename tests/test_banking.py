@@ -1,9 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_rows
 from tillroll.plans import banking as B
+from tillroll.sources.tables import RAW_SCHEMAS
 
 CASES = [
     (B.region_nodes_job, B.REGION_NODES_SQL),
@@ -145,3 +147,19 @@ def test_holdings_by_hand(spark):
         (1, 1, 1): (2, 100), (2, 1, 1): (1, 100), (3, 1, 2): (1, -30), (4, 1, 2): (1, -30), (5, 1, 2): (1, -30), (5, None, 3): (1, -30),
     }
     assert B.month_end_holdings(n, t.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("pairs", [B.node_transactions])
+def test_busy_customer_is_paired_by_several_tasks(spark, pairs):
+    entries = spark.range(0, 1_000_000, 1, 1).select(
+        F.lit(7).cast("long").alias("customer_id"), F.lit(dt.date(2020, 1, 1)).alias("txn_date"),
+        F.lit("deposit").alias("txn_type"), F.col("id").cast("int").alias("txn_amount"),
+    )
+    start, end = dt.date(2020, 1, 1), dt.date(9999, 12, 31)
+    nodes = spark.createDataFrame([(7, 1, 4, start, end), (7, 2, 5, start, end), (8, 3, 5, start, end)], RAW_SCHEMAS["customer_nodes"])
+    found = pairs(entries, nodes.hint("merge")).groupBy(F.spark_partition_id(), "node_id").agg(F.count("*").alias("n"), F.sum("txn_amount").alias("total")).collect()
+    for node in (4, 5):
+        assert sum(r.n for r in found if r.node_id == node) == 1_000_000
+        assert sum(r.total for r in found if r.node_id == node) == sum(range(1_000_000))
+    assert {r.node_id for r in found} == {4, 5}
+    assert max(r.n for r in found) <= 700_000
