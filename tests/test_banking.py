@@ -149,7 +149,7 @@ def test_holdings_by_hand(spark):
     assert B.month_end_holdings(n, t.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("pairs", [B.node_transactions])
+@pytest.mark.parametrize("pairs", [B.node_transactions, B.region_transactions])
 def test_busy_customer_is_paired_by_several_tasks(spark, pairs):
     entries = spark.range(0, 1_000_000, 1, 1).select(
         F.lit(7).cast("long").alias("customer_id"), F.lit(dt.date(2020, 1, 1)).alias("txn_date"),
